@@ -7,6 +7,8 @@ on the bigint unchanged; the helpers below convert for display and order.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def key_to_hash(key: Column) -> Column:
 def hash_to_unsigned(hash_col: Column) -> Column:
     """The exact unsigned value as decimal(20,0)."""
     as_dec = hash_col.cast("decimal(20,0)")
-    return (F.when(hash_col < 0, as_dec + F.lit(TWO_64).cast("decimal(20,0)"))
+    return (F.when(hash_col < 0, as_dec + F.lit(Decimal(TWO_64)).cast("decimal(20,0)"))
             .otherwise(as_dec).cast("decimal(20,0)"))
 
 

@@ -34,7 +34,7 @@ def _common_prefix_len(a: Column, b: Column) -> Column:
 
 
 def _prefix_depth(lineages: Column) -> tuple[Column, Column]:
-    first = split_lineage(F.element_at(lineages, 1))
+    first = split_lineage(F.get(lineages, 0))
     depth = F.aggregate(
         lineages, F.size(first).cast("int"),
         lambda acc, t: F.least(acc, _common_prefix_len(first, split_lineage(t))))

@@ -66,8 +66,8 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
     the same order, repeats kept, never null; LCA by position names.
     Without taxonomy the list is empty and both LCA columns are null.
     ``datasets`` is joined as given (wrap it in ``sized_broadcast``).
-    ``keep_ids`` adds ``dataset_ids``, the sorted positions incl. those
-    without a manifest row.
+    ``keep_ids`` adds ``dir_id`` and ``dataset_ids``, the sorted positions
+    incl. those without a manifest row.
     """
     dim = datasets.select("dir_id", "dataset_idx", "display_name", "lineage",
                           F.lit(True).alias("backed"))
@@ -80,14 +80,14 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
                .repartition("hash")
                .groupBy("source", "dir_id", "hash").agg(*aggs))
     names = F.transform("ds", lambda x: x["display_name"])
-    extra = ["dataset_ids"] if keep_ids else []
+    extra = ["dir_id", "dataset_ids"] if keep_ids else []
     st = F.broadcast(stamps.select("dir_id", "ksize", "scaled"))  # one row per index
     if with_taxonomy:
         tl = F.filter(F.transform("ds", lambda x: x["lineage"]), lambda t: t.isNotNull())
         rows = (grouped.select("source", "dir_id", "hash", names.alias("dataset_names"),
-                               tl.alias("taxonomy_list"), *extra)
+                               tl.alias("taxonomy_list"), *extra[1:])
                 .select("*", lca_depth(F.col("taxonomy_list")).alias("_depth"),
-                        split_lineage(F.element_at("taxonomy_list", 1)).alias("_first"))
+                        split_lineage(F.get(F.col("taxonomy_list"), 0)).alias("_first"))
                 .select("*", F.when(F.col("_depth") > 0,
                                     F.array_join(F.slice("_first", 1, F.col("_depth")), ";"))
                         .otherwise(F.lit("")).alias("lca_lineage"),
@@ -96,7 +96,7 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
         rows = grouped.select("source", "dir_id", "hash", names.alias("dataset_names"),
                               F.array().cast("array<string>").alias("taxonomy_list"),
                               F.lit(None).cast("string").alias("lca_lineage"),
-                              F.lit(None).cast("string").alias("lca_rank"), *extra)
+                              F.lit(None).cast("string").alias("lca_rank"), *extra[1:])
     return rows.join(st, "dir_id", "left").select(*EXPORT_COLUMNS, *extra)
 
 
