@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from taxhash.functions.ranks import MAX_PREFIX_DEPTH, NO_LCA, RANKS, UNCLASSIFIED
 
-_RANK_ARRAY = F.array(*[F.lit(r) for r in RANKS])
+
+def _rank_array() -> Column:
+    return F.array(*[F.lit(r) for r in RANKS])
 
 
 def split_lineage(lineage: Column) -> Column:
@@ -43,7 +45,7 @@ def _prefix_depth(lineages: Column) -> tuple[Column, Column]:
 
 def rank_name(depth: Column) -> Column:
     """Rank name at a 1-based depth; null for depth 0 or deeper than species."""
-    return F.get(_RANK_ARRAY, depth - 1)
+    return F.get(_rank_array(), depth - 1)
 
 
 def lca_depth(lineages: Column) -> Column:

@@ -11,6 +11,7 @@ from taxhash.operators.joins import sized_broadcast
 from taxhash.operators.validation import dir_validation
 from taxhash.sources.index import (decoded_postings, index_sources, index_stamps,
                                    manifest_records)
+from taxhash.plans.sql_fragments import CTE_INDEX, SIGNED, with_ctes
 from taxhash.sources.tables import load_tables
 
 
@@ -105,3 +106,67 @@ def dangling_dataset_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     m = sized_broadcast(manifest_records(t).select("dir_id", "dataset_idx"))
     return (decoded_postings(t).join(m, ["dir_id", "dataset_idx"], "left_anti")
             .groupBy("source", "dataset_idx").agg(F.countDistinct("hash").alias("hashes")))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+INDEX_SCAN_DECODE_SQL = with_ctes(CTE_INDEX) + "SELECT DISTINCT source, hash, dataset_idx FROM decoded"
+
+HASH_KEY_UNSIGNED_SQL = with_ctes(CTE_INDEX, f"""
+allkeys AS (SELECT DISTINCT s.source, u FROM (
+    SELECT dir_id, ('0x' || {" || ".join(f"substr(hex(hash_key), {i}, 2)" for i in range(15, 0, -2))})::UBIGINT AS u
+    FROM index_postings WHERE octet_length(hash_key) = 8) k JOIN src s USING (dir_id))""") + f"""
+SELECT source, u::DECIMAL(20,0) AS hash_unsigned, {SIGNED} AS hash, lower(printf('%016x', u)) AS hash_hex
+FROM allkeys"""
+
+INDEX_BUILD_DATASET_SETS_SQL = with_ctes(CTE_INDEX) + """
+SELECT source, hash, list_sort(list(DISTINCT dataset_idx)) AS dataset_ids,
+       count(DISTINCT dataset_idx)::INTEGER AS n_datasets
+FROM decoded GROUP BY source, hash"""
+
+INDEX_SCAN_STATS_SQL = with_ctes(CTE_INDEX) + """
+SELECT s.source, count(*) AS entries,
+       sum(CASE WHEN octet_length(p.hash_key) <> 8 THEN 1 ELSE 0 END)::BIGINT AS bad_keys,
+       sum(CASE WHEN octet_length(p.hash_key) = 8 AND p.dataset_idx IS NULL THEN 1 ELSE 0 END)::BIGINT AS undecodable,
+       sum(CASE WHEN octet_length(p.hash_key) = 8 AND p.dataset_idx IS NOT NULL THEN 1 ELSE 0 END)::BIGINT AS valid,
+       coalesce(any_value(k.keys), 0)::BIGINT AS keys, coalesce(any_value(k.postings), 0)::BIGINT AS postings,
+       coalesce(any_value(k.dangling), 0)::BIGINT AS dangling
+FROM index_postings p JOIN src s USING (dir_id)
+LEFT JOIN (SELECT d.dir_id, count(DISTINCT d.hash) AS keys, count(*) AS postings,
+                  sum(CASE WHEN m.dataset_idx IS NULL THEN 1 ELSE 0 END) AS dangling
+           FROM decoded d LEFT JOIN manifest m ON d.dir_id = m.dir_id AND d.dataset_idx = m.dataset_idx
+           GROUP BY d.dir_id) k ON k.dir_id = p.dir_id
+GROUP BY s.source"""
+
+INDEX_DIR_VALIDATION_SQL = """
+WITH d AS (SELECT dir_id, path, has_current, string_split(path, '/')[-1] AS source FROM index_dirs),
+m AS (SELECT dir_id, count(*) AS n FROM index_manifest GROUP BY dir_id),
+p AS (SELECT dir_id, count(*) AS n FROM index_postings GROUP BY dir_id),
+dup AS (SELECT source FROM d WHERE has_current GROUP BY source HAVING count(*) > 1),
+v AS (SELECT d.dir_id, d.path, d.source, coalesce(m.n, 0)::BIGINT AS manifest_rows,
+             coalesce(p.n, 0)::BIGINT AS posting_rows,
+             CASE WHEN NOT d.has_current THEN 'not_an_index'
+                  WHEN coalesce(m.n, 0) = 0 THEN 'no_manifest_records'
+                  WHEN d.source IN (SELECT source FROM dup) THEN 'duplicate_source' END AS problem
+      FROM d LEFT JOIN m USING (dir_id) LEFT JOIN p USING (dir_id))
+SELECT *, problem IS NULL AS ok FROM v"""
+
+MANIFEST_FIRST_RECORD_STAMP_SQL = with_ctes(CTE_INDEX) + """
+SELECT s.source, s.ksize, s.scaled, s.datasets::BIGINT AS datasets,
+       bool_and(m.ksize = s.ksize AND m.scaled = s.scaled) AS uniform,
+       sum(CASE WHEN m.ksize = s.ksize AND m.scaled = s.scaled THEN 0 ELSE 1 END)::BIGINT AS odd_records
+FROM stamp s JOIN manifest m USING (dir_id)
+GROUP BY s.source, s.ksize, s.scaled, s.datasets"""
+
+DATASET_DISPLAY_NAMES_SQL = with_ctes(CTE_INDEX) + "SELECT source, dataset_idx, display_name FROM manifest"
+
+DATASET_ACCESSIONS_SQL = with_ctes(CTE_INDEX) + "SELECT source, dataset_idx, token, accession FROM mani"
+
+POSTINGS_MANIFEST_JOIN_SQL = with_ctes(CTE_INDEX) + """
+SELECT d.source, d.hash, d.dataset_idx, m.display_name, m.accession, m.ksize, m.scaled
+FROM decoded d JOIN mani m ON d.dir_id = m.dir_id AND d.dataset_idx = m.dataset_idx"""
+
+DANGLING_DATASET_IDS_SQL = with_ctes(CTE_INDEX) + """
+SELECT d.source, d.dataset_idx, count(DISTINCT d.hash) AS hashes
+FROM decoded d LEFT JOIN manifest m ON d.dir_id = m.dir_id AND d.dataset_idx = m.dataset_idx
+WHERE m.dataset_idx IS NULL GROUP BY d.source, d.dataset_idx"""

@@ -14,6 +14,7 @@ from taxhash.operators.summary import percent_of
 from taxhash.plans.context import export_inputs
 from taxhash.plans.export import export_rows
 from pyspark.sql import Window
+from taxhash.plans.sql_fragments import CTE_EXPORT, CTE_INDEX, CTE_TAXONOMY, RANK_LIST, with_ctes
 
 
 def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +61,71 @@ def merged_lca_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = ["merge_duplicated_hashes", "duplicate_hash_keys", "merge_counts",
            "merge_source_combinations", "merged_lca_summary", "NO_LCA", "bucket_from_aggs"]
+
+
+# ---------------------------------------------------------------- reference SQL
+_EX = with_ctes(CTE_INDEX, CTE_TAXONOMY, CTE_EXPORT)
+
+CTE_MERGE = """
+mk AS (SELECT hash, ksize, count(*) AS n FROM export GROUP BY hash, ksize),
+multi AS (
+  SELECT hash, ksize, list_sort(list_distinct(flatten(list(dataset_names)))) AS names,
+         flatten(list(taxonomy_list ORDER BY source)) AS tl,
+         CASE WHEN min(scaled) = max(scaled) AND count(scaled) = count(*) THEN min(scaled) END AS scaled,
+         array_to_string(list_sort(list(DISTINCT source)), ';') AS source
+  FROM export GROUP BY hash, ksize HAVING count(*) > 1),
+ml AS (SELECT hash, ksize, string_split(l, ';') AS parts
+       FROM (SELECT hash, ksize, list_filter(tl, lambda t: t <> '') AS kept FROM multi), unnest(kept) AS t(l)),
+mn AS (SELECT hash, ksize, len(list_filter(tl, lambda t: t <> '')) AS n FROM multi),
+mp AS (SELECT hash, ksize, d, array_to_string(parts[1:d], ';') AS prefix, parts[d] AS last
+       FROM (SELECT hash, ksize, parts, unnest(range(1, len(parts) + 1)) AS d FROM ml)),
+md AS (SELECT p.hash, p.ksize, arg_max(p.prefix, p.d) AS prefix, arg_max(p.last, p.d) AS last
+       FROM (SELECT hash, ksize, d, count(*) AS n, count(DISTINCT prefix) AS k, any_value(prefix) AS prefix,
+                    any_value(last) AS last FROM mp GROUP BY hash, ksize, d) p
+       JOIN mn c ON c.hash = p.hash AND c.ksize = p.ksize
+       WHERE p.n = c.n AND p.k = 1 GROUP BY p.hash, p.ksize),
+merged AS (
+  SELECT e.hash, e.dataset_names, e.taxonomy_list, e.lca_lineage, e.lca_rank, e.ksize, e.scaled, e.source
+  FROM export e JOIN mk k ON e.hash = k.hash AND e.ksize = k.ksize WHERE k.n = 1
+  UNION ALL
+  SELECT m.hash, m.names, CASE WHEN len(m.tl) > 0 THEN m.tl END, d.prefix,
+         CASE WHEN contains(d.last, '__') THEN split_part(d.last, '__', 1) END, m.ksize, m.scaled, m.source
+  FROM multi m LEFT JOIN md d ON m.hash = d.hash AND m.ksize = d.ksize)"""
+
+_MERGED = with_ctes(CTE_INDEX, CTE_TAXONOMY, CTE_EXPORT, CTE_MERGE)
+
+MERGE_DUPLICATED_HASHES_SQL = _MERGED + """
+SELECT hash, dataset_names, taxonomy_list, lca_lineage, lca_rank, ksize, scaled, source FROM merged"""
+
+DUPLICATE_HASH_KEYS_SQL = _EX + """
+SELECT hash, ksize, count(*) AS rows, list_sort(list(source)) AS sources,
+       count(DISTINCT scaled)::INTEGER AS scaled_values
+FROM export GROUP BY hash, ksize HAVING count(*) >= 2"""
+
+MERGE_COUNTS_SQL = _EX + """
+SELECT ksize, sum(CASE WHEN n = 1 THEN 1 ELSE 0 END)::BIGINT AS unique_rows,
+       sum(CASE WHEN n > 1 THEN n ELSE 0 END)::BIGINT AS duplicated_rows,
+       sum(CASE WHEN n > 1 THEN 1 ELSE 0 END)::BIGINT AS merged_keys,
+       (sum(CASE WHEN n = 1 THEN 1 ELSE 0 END) + sum(CASE WHEN n > 1 THEN 1 ELSE 0 END))::BIGINT AS output_rows
+FROM (SELECT hash, ksize, count(*) AS n FROM export GROUP BY hash, ksize) GROUP BY ksize"""
+
+MERGE_SOURCE_COMBINATIONS_SQL = _MERGED + """
+SELECT ksize, source, count(*) AS hashes,
+       sum(CASE WHEN coalesce(len(taxonomy_list), 0) > 0 THEN 1 ELSE 0 END)::BIGINT AS classified
+FROM merged GROUP BY ksize, source"""
+
+MERGED_LCA_SUMMARY_SQL = _EX + f"""
+, kl AS (SELECT hash, ksize, flatten(list(taxonomy_list)) AS tl FROM export GROUP BY hash, ksize),
+kp AS (SELECT hash, ksize, d, array_to_string(parts[1:d], ';') AS prefix
+       FROM (SELECT hash, ksize, parts, unnest(range(1, len(parts) + 1)) AS d
+             FROM (SELECT hash, ksize, string_split(l, ';') AS parts FROM kl, unnest(tl) AS t(l)))),
+kd AS (SELECT p.hash, p.ksize, max(p.d) AS depth
+       FROM (SELECT hash, ksize, d, count(*) AS n, count(DISTINCT prefix) AS k FROM kp GROUP BY hash, ksize, d) p
+       JOIN kl c ON c.hash = p.hash AND c.ksize = p.ksize
+       WHERE p.n = len(c.tl) AND p.k = 1 GROUP BY p.hash, p.ksize),
+kb AS (SELECT c.ksize, CASE WHEN len(c.tl) = 0 THEN 'unclassified'
+                            ELSE coalesce(CASE WHEN d.depth BETWEEN 1 AND 7 THEN {RANK_LIST}[d.depth] END, 'no_lca')
+                       END AS lca_rank
+       FROM kl c LEFT JOIN kd d ON c.hash = d.hash AND c.ksize = d.ksize)
+SELECT ksize, lca_rank, count(*) AS "count", count(*) / sum(count(*)) OVER (PARTITION BY ksize) * 100 AS percent
+FROM kb GROUP BY ksize, lca_rank"""

@@ -1,8 +1,68 @@
-"""Reference SQL (DuckDB dialect) of jobs whose result SQL can state.
+"""Reference SQL (DuckDB dialect) of the jobs whose result SQL can state.
 
 Each statement reads the input tables registered as views under their names
-and returns the job's columns. The test suite compares the Spark jobs with
-them; the statements are filled in next to the jobs they describe.
+and returns the job's columns; the constants live next to the jobs they
+describe. Approximate jobs, the component labelling and the streaming
+restart behaviour have no entry here and are tested in other ways.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from taxhash.plans import datasets, distribution, export, index, merge, summary, taxonomy
+
+ORACLE_SQL: dict[str, str] = {
+    "index_scan_decode": index.INDEX_SCAN_DECODE_SQL,
+    "hash_key_unsigned": index.HASH_KEY_UNSIGNED_SQL,
+    "index_build_dataset_sets": index.INDEX_BUILD_DATASET_SETS_SQL,
+    "index_scan_stats": index.INDEX_SCAN_STATS_SQL,
+    "index_dir_validation": index.INDEX_DIR_VALIDATION_SQL,
+    "manifest_first_record_stamp": index.MANIFEST_FIRST_RECORD_STAMP_SQL,
+    "dataset_display_names": index.DATASET_DISPLAY_NAMES_SQL,
+    "dataset_accessions": index.DATASET_ACCESSIONS_SQL,
+    "postings_manifest_join": index.POSTINGS_MANIFEST_JOIN_SQL,
+    "dangling_dataset_ids": index.DANGLING_DATASET_IDS_SQL,
+    "taxonomy_csv_parse": taxonomy.TAXONOMY_CSV_PARSE_SQL,
+    "taxonomy_lineages": taxonomy.TAXONOMY_LINEAGES_SQL,
+    "taxonomy_last_wins": taxonomy.TAXONOMY_LAST_WINS_SQL,
+    "taxonomy_load_stats": taxonomy.TAXONOMY_LOAD_STATS_SQL,
+    "taxonomy_version_collisions": taxonomy.TAXONOMY_VERSION_COLLISIONS_SQL,
+    "lineage_gap_report": taxonomy.LINEAGE_GAP_REPORT_SQL,
+    "taxonomy_rank_conflicts": taxonomy.TAXONOMY_RANK_CONFLICTS_SQL,
+    "dataset_taxonomy_match": taxonomy.DATASET_TAXONOMY_MATCH_SQL,
+    "taxonomy_coverage_per_source": taxonomy.TAXONOMY_COVERAGE_PER_SOURCE_SQL,
+    "unmatched_datasets": taxonomy.UNMATCHED_DATASETS_SQL,
+    "duplicate_accessions_in_index": taxonomy.DUPLICATE_ACCESSIONS_IN_INDEX_SQL,
+    "accession_version_mismatch": taxonomy.ACCESSION_VERSION_MISMATCH_SQL,
+    "export_index_table": export.EXPORT_INDEX_TABLE_SQL,
+    "export_without_taxonomy": export.EXPORT_WITHOUT_TAXONOMY_SQL,
+    "hash_lca": export.HASH_LCA_SQL,
+    "hash_lca_rank_code": export.HASH_LCA_RANK_CODE_SQL,
+    "hash_classification_bucket": export.HASH_CLASSIFICATION_BUCKET_SQL,
+    "lca_lineage_counts": export.LCA_LINEAGE_COUNTS_SQL,
+    "export_le_key_order": export.EXPORT_LE_KEY_ORDER_SQL,
+    "export_restart_after_stop": export.EXPORT_INDEX_TABLE_SQL,
+    "export_upsert_new_entries": export.EXPORT_INDEX_TABLE_SQL,
+    "lca_summary_per_source": summary.LCA_SUMMARY_PER_SOURCE_SQL,
+    "lca_summary_combined": summary.LCA_SUMMARY_COMBINED_SQL,
+    "lca_summary_csv_text": summary.LCA_SUMMARY_CSV_TEXT_SQL,
+    "lca_console_report": summary.LCA_CONSOLE_REPORT_SQL,
+    "merge_duplicated_hashes": merge.MERGE_DUPLICATED_HASHES_SQL,
+    "duplicate_hash_keys": merge.DUPLICATE_HASH_KEYS_SQL,
+    "merge_counts": merge.MERGE_COUNTS_SQL,
+    "merge_source_combinations": merge.MERGE_SOURCE_COMBINATIONS_SQL,
+    "merged_lca_summary": merge.MERGED_LCA_SUMMARY_SQL,
+    "lca_rank_distribution": distribution.LCA_RANK_DISTRIBUTION_SQL,
+    "lca_rank_pivot": distribution.LCA_RANK_PIVOT_SQL,
+    "merged_rank_distribution": distribution.MERGED_RANK_DISTRIBUTION_SQL,
+    "rank_distribution_from_reports": distribution.RANK_DISTRIBUTION_FROM_REPORTS_SQL,
+    "report_file_check": distribution.REPORT_FILE_CHECK_SQL,
+    "datasets_per_hash_histogram": datasets.DATASETS_PER_HASH_HISTOGRAM_SQL,
+    "top_shared_hashes": datasets.TOP_SHARED_HASHES_SQL,
+    "hashes_shared_across_sources": datasets.HASHES_SHARED_ACROSS_SOURCES_SQL,
+    "dataset_kmer_estimate": datasets.DATASET_KMER_ESTIMATE_SQL,
+    "dataset_unique_hashes": datasets.DATASET_UNIQUE_HASHES_SQL,
+    "dataset_pair_overlap": datasets.DATASET_PAIR_OVERLAP_SQL,
+    "daily_datasets_added": datasets.DAILY_DATASETS_ADDED_SQL,
+    "lca_summary_by_dataset": datasets.LCA_SUMMARY_BY_DATASET_SQL,
+    "stream_index_build_sets": index.INDEX_BUILD_DATASET_SETS_SQL,
+    "stream_postings_lca_summary": summary.LCA_SUMMARY_PER_SOURCE_SQL,
+    "stream_entries_per_hour": datasets.STREAM_ENTRIES_PER_HOUR_SQL,
+}
