@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_BYTES = 8
@@ -17,8 +17,12 @@ TWO_64 = 18446744073709551616
 _SIGN_BIT = -(1 << 63)
 
 
-def _byteswap(value: Column) -> Column:
-    """Reverse the byte order of a bigint with shifts and masks."""
+def byteswap(value: Column) -> Column:
+    """Reverse the byte order of a bigint with shifts and masks.
+
+    ``value`` appears eight times in the result, so pass a column reference,
+    not a costly expression.
+    """
     out = None
     for i in range(8):
         byte = F.shiftright(value, 8 * i).bitwiseAND(F.lit(255))
@@ -32,15 +36,26 @@ def key_is_valid(key: Column) -> Column:
     return F.length(key) == KEY_BYTES
 
 
-def key_to_hash(key: Column) -> Column:
-    """Decode an 8-byte little-endian key into the signed bigint hash.
+def key_big_endian(key: Column) -> Column:
+    """The 8 key bytes read big-endian as a signed bigint.
+
+    ``conv(hex(key), 16, -10)`` parses the 16 hex digits as a signed 64-bit
+    number without overflow. Apply it to 8-byte keys only: they always
+    parse, and the ``coalesce`` marks the result non-nullable, which keeps
+    the optimizer from copying the parse into inferred ``isnotnull`` filters
+    of later joins on the hash.
+    """
+    return F.coalesce(F.conv(F.hex(key), 16, -10).cast("bigint"), F.lit(0).cast("bigint"))
+
+
+def decode_keys(df: DataFrame, key: str = "hash_key", out: str = "hash") -> DataFrame:
+    """Add ``out``, the little-endian hash of the 8-byte ``key`` column.
 
-    ``conv(hex(key), 16, -10)`` reads the bytes big-endian as a signed
-    64-bit number without overflow; swapping the bytes gives the
-    little-endian value.
+    Two projections: the big-endian parse runs once per row and the byte
+    swap reads its result.
     """
-    big_endian = F.conv(F.hex(key), 16, -10).cast("bigint")
-    return _byteswap(big_endian)
+    return (df.withColumn("_key_be", key_big_endian(F.col(key)))
+            .withColumn(out, byteswap(F.col("_key_be"))).drop("_key_be"))
 
 
 def hash_to_unsigned(hash_col: Column) -> Column:
@@ -66,4 +81,4 @@ def key_order_key(hash_col: Column) -> Column:
     Keys sort by their little-endian bytes compared as unsigned bytes, so the
     least significant byte of the hash decides first.
     """
-    return _byteswap(hash_col).bitwiseXOR(F.lit(_SIGN_BIT))
+    return byteswap(hash_col).bitwiseXOR(F.lit(_SIGN_BIT))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxhash.functions.hashes import (hash_to_hex, hash_to_unsigned, key_is_valid,
-                                      key_to_hash)
+from taxhash.functions.hashes import (decode_keys, hash_to_hex, hash_to_unsigned,
+                                      key_is_valid)
 from taxhash.operators.joins import sized_broadcast
 from taxhash.operators.validation import dir_validation
 from taxhash.sources.index import (decoded_postings, index_sources, index_stamps,
@@ -24,9 +24,9 @@ def index_scan_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_key_unsigned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid key as unsigned decimal, signed bigint and hex."""
     t = load_tables(spark, data_dir)
-    keys = (t.index_postings.where(key_is_valid(F.col("hash_key")))
-            .join(F.broadcast(index_sources(t)), "dir_id")
-            .select("source", key_to_hash(F.col("hash_key")).alias("hash")).distinct())
+    valid = (t.index_postings.where(key_is_valid(F.col("hash_key")))
+             .join(F.broadcast(index_sources(t)), "dir_id"))
+    keys = decode_keys(valid).select("source", "hash").distinct()
     return keys.select("source", hash_to_unsigned(F.col("hash")).alias("hash_unsigned"),
                        "hash", hash_to_hex(F.col("hash")).alias("hash_hex"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxhash.functions.hashes import key_is_valid, key_to_hash
+from taxhash.functions.hashes import decode_keys, key_is_valid
 from taxhash.functions.names import accession_of, display_name, first_token
 from taxhash.sources.tables import IndexTables
 
@@ -42,10 +42,9 @@ def valid_postings(tables: IndexTables, postings: DataFrame | None = None) -> Da
     Columns: source, dir_id, hash, dataset_idx, added_at. Repeats are kept.
     """
     raw = tables.index_postings if postings is None else postings
-    return (raw.where(key_is_valid(F.col("hash_key")) & F.col("dataset_idx").isNotNull())
-            .join(F.broadcast(index_sources(tables)), "dir_id")
-            .select("source", "dir_id", key_to_hash(F.col("hash_key")).alias("hash"),
-                    "dataset_idx", "added_at"))
+    kept = (raw.where(key_is_valid(F.col("hash_key")) & F.col("dataset_idx").isNotNull())
+            .join(F.broadcast(index_sources(tables)), "dir_id"))
+    return decode_keys(kept).select("source", "dir_id", "hash", "dataset_idx", "added_at")
 
 
 def decoded_postings(tables: IndexTables, postings: DataFrame | None = None) -> DataFrame:

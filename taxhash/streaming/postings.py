@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxhash.functions.hashes import key_is_valid, key_to_hash
+from taxhash.functions.hashes import decode_keys, key_is_valid
 from taxhash.functions.lca import lca_partial_aggs
 from taxhash.functions.ranks import UNCLASSIFIED
 from taxhash.operators.export import PREFIX_COLUMNS
@@ -36,10 +36,9 @@ def postings_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 def decode_stream(stream: DataFrame, sources: DataFrame) -> DataFrame:
     """Valid entries of indexes: (source, dir_id, hash, dataset_idx, added_at)."""
-    return (stream.where(key_is_valid(F.col("hash_key")) & F.col("dataset_idx").isNotNull())
-            .join(F.broadcast(sources), "dir_id")  # one row per index
-            .select("source", "dir_id", key_to_hash(F.col("hash_key")).alias("hash"),
-                    "dataset_idx", "added_at"))
+    kept = (stream.where(key_is_valid(F.col("hash_key")) & F.col("dataset_idx").isNotNull())
+            .join(F.broadcast(sources), "dir_id"))  # one row per index
+    return decode_keys(kept).select("source", "dir_id", "hash", "dataset_idx", "added_at")
 
 
 def _upsert_sink(location: str, keys: list[str]):
