@@ -47,6 +47,12 @@ class IndexTables:
     def lca_report_lines(self) -> DataFrame:
         return self._read("lca_report_lines")
 
+    def with_taxonomy_lines(self, lines: DataFrame) -> "IndexTables":
+        """A copy whose taxonomy comes from ``lines`` (file_name, line_no, line)."""
+        other = IndexTables(self.spark, self.folder)
+        other.__dict__["taxonomy_lines"] = lines.select("file_name", "line_no", "line")
+        return other
+
     def postings_path(self) -> str:
         return f"{self.folder.rstrip('/')}/index_postings.parquet"
 
