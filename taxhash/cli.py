@@ -24,6 +24,7 @@ JOBS = {
     "dataset_accessions": index.dataset_accessions,
     "postings_manifest_join": index.postings_manifest_join,
     "dangling_dataset_ids": index.dangling_dataset_ids,
+    "hash_scaled_bound_check": index.hash_scaled_bound_check,
     "taxonomy_csv_parse": taxonomy.taxonomy_csv_parse,
     "taxonomy_lineages": taxonomy.taxonomy_lineages,
     "taxonomy_last_wins": taxonomy.taxonomy_last_wins,

@@ -4,18 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension (rows) that is sent to every executor. Above it the join
-# is left to the planner (sort-merge with AQE skew splitting, or AQE's own
-# runtime broadcast when the shuffled side turns out small).
+# Largest dimension that is sent to every executor, in rows and in estimated
+# bytes. Dataset names may be thousands of characters long, so rows alone do
+# not bound the size. Above either limit the join is left to the planner
+# (sort-merge with AQE skew splitting, or AQE's own runtime broadcast when the
+# shuffled side turns out small).
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
+# Per-row bookkeeping of Spark's row format (null bits and offsets), a
+# rough allowance on top of the payload.
+_ROW_OVERHEAD = 16
+_FIXED_BYTES = 8
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+def _field_bytes(field: T.StructField) -> F.Column:
+    """An estimate of the bytes of one column of one row."""
+    c = F.col(f"`{field.name}`")
+    t = field.dataType
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(_FIXED_BYTES)
+    if isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
+        # nested values: their JSON text is a fair upper estimate
+        return F.coalesce(F.octet_length(F.to_json(c if not isinstance(t, T.ArrayType)
+                                                   else F.struct(c.alias("v")))), F.lit(0))
+    return F.lit(_FIXED_BYTES)
+
+
+def size_of(df: DataFrame) -> tuple[int, int]:
+    """(rows, estimated bytes) of ``df``, in one aggregate job."""
+    per_row = F.lit(_ROW_OVERHEAD)
+    for field in df.schema.fields:
+        per_row = per_row + _field_bytes(field)
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(per_row).alias("b")).first()
+    return int(row["n"]), int(row["b"] or 0)
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it is within both limits, else ``df`` unchanged.
 
     Meant for dimensions (manifests, taxonomy maps, per-index stamps); the
-    count is one cheap job over the dimension.
+    check is one aggregate job over the dimension.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows, size = size_of(df)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df

@@ -9,12 +9,12 @@ from taxhash.operators.summary import percent_of
 from taxhash.plans.context import export_inputs
 from taxhash.plans.datasets import datasets_per_hash
 from taxhash.plans.summary import buckets_per_hash
-from taxhash.sources.index import decoded_postings, manifest_records, stamp_pairs
+from taxhash.sources.index import manifest_records, stamp_pairs, valid_postings
 from taxhash.sources.tables import load_tables
 
-# HyperLogLog++ relative standard deviation: 0.5 % keeps a 2 % bound at four
-# standard deviations.
-DISTINCT_RSD = 0.005
+# log2 of the HLL sketch's register count: 2^16 registers give a relative
+# standard error of about 0.4 %, so the 2 % bound holds at five standard errors.
+HLL_LG_K = 16
 
 # percentile_approx accuracy: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
@@ -23,16 +23,25 @@ SAMPLE_RATE = 100
 
 
 def approx_distinct_hashes_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct hashes per index and per ksize over its indexes."""
+    """Estimated distinct hashes per index and per ksize over its indexes.
+
+    One pass over the entries builds a mergeable HLL sketch per index
+    (repeats do not change a sketch, so no distinct is needed); the per-ksize
+    rows union those few sketches instead of reading the entries again. Both
+    outputs derive from the same aggregate, whose shuffle Spark reuses.
+    """
     t = load_tables(spark, data_dir)
     stamps = F.broadcast(stamp_pairs(manifest_records(t)).select("dir_id", "ksize"))  # one row per index
-    posts = decoded_postings(t).select("source", "dir_id", "hash").join(stamps, "dir_id", "left")
-    est = F.approx_count_distinct("hash", rsd=DISTINCT_RSD).cast("double").alias("distinct_hashes")
-    per_source = posts.groupBy("source").agg(F.first("ksize", ignorenulls=True).alias("ksize"), est)
-    per_k = (posts.groupBy("ksize").agg(est)
+    sketches = (valid_postings(t).select("source", "dir_id", "hash").join(stamps, "dir_id", "left")
+                .groupBy("source").agg(F.first("ksize", ignorenulls=True).alias("ksize"),
+                                       F.hll_sketch_agg("hash", HLL_LG_K).alias("sketch")))
+    per_source = sketches.select("source", "ksize",
+                                 F.hll_sketch_estimate("sketch").cast("double").alias("distinct_hashes"))
+    per_k = (sketches.where(F.col("ksize").isNotNull()).groupBy("ksize")
+             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_hashes"))
              .select(F.concat(F.lit("all_k"), F.col("ksize").cast("string")).alias("source"), "ksize",
                      "distinct_hashes"))
-    return per_source.select("source", "ksize", "distinct_hashes").unionByName(per_k)
+    return per_source.unionByName(per_k)
 
 
 def approx_datasets_per_hash_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

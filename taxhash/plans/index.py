@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxhash.functions.hashes import (decode_keys, hash_to_hex, hash_to_unsigned,
+from taxhash.functions.hashes import (TWO_64, decode_keys, hash_to_hex, hash_to_unsigned,
                                       key_is_valid)
 from taxhash.operators.joins import sized_broadcast
 from taxhash.operators.validation import dir_validation
 from taxhash.sources.index import (decoded_postings, index_sources, index_stamps,
-                                   manifest_records)
+                                   manifest_records, valid_postings)
 from taxhash.plans.sql_fragments import CTE_INDEX, SIGNED, with_ctes
 from taxhash.sources.tables import load_tables
 
@@ -18,7 +20,7 @@ from taxhash.sources.tables import load_tables
 def index_scan_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (source, hash, dataset_idx) of all indexes; bad keys and values dropped."""
     t = load_tables(spark, data_dir)
-    return decoded_postings(t).select("source", "hash", "dataset_idx").distinct()
+    return valid_postings(t).select("source", "hash", "dataset_idx").distinct()
 
 
 def hash_key_unsigned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +110,29 @@ def dangling_dataset_ids(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("source", "dataset_idx").agg(F.countDistinct("hash").alias("hashes")))
 
 
+
+def hash_scaled_bound_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per index: distinct hashes at or above the FracMinHash bound 2^64 / scaled.
+
+    A sketch with scaled factor s keeps only hashes below 2^64 / s, so a hash
+    at or above the bound of its index's stamped ``scaled`` points to a wrong
+    scaled value or a corrupt key. The test ``hash * scaled >= 2^64`` is
+    exact in decimal arithmetic. One aggregation over the distinct keys.
+    """
+    t = load_tables(spark, data_dir)
+    stamps = F.broadcast(index_stamps(t).select("dir_id", "scaled"))  # one row per index
+    keys = valid_postings(t).select("source", "dir_id", "hash").distinct().join(stamps, "dir_id")
+    unsigned = hash_to_unsigned(F.col("hash"))
+    over = unsigned * F.col("scaled").cast("decimal(20,0)") >= F.lit(Decimal(TWO_64)).cast("decimal(21,0)")
+    return (keys.groupBy("source", "scaled")
+            .agg(F.count(F.lit(1)).alias("keys"),
+                 F.sum(F.when(over, 1).otherwise(0)).cast("bigint").alias("above_bound"),
+                 F.max(unsigned).alias("max_hash"))
+            .select("source", "scaled",
+                    F.floor(F.lit(Decimal(TWO_64)).cast("decimal(21,0)") / F.col("scaled"))
+                    .cast("decimal(20,0)").alias("bound"),
+                    "keys", "above_bound", F.col("max_hash").cast("decimal(20,0)").alias("max_hash")))
+
 # ---------------------------------------------------------------- reference SQL
 
 INDEX_SCAN_DECODE_SQL = with_ctes(CTE_INDEX) + "SELECT DISTINCT source, hash, dataset_idx FROM decoded"
@@ -170,3 +195,12 @@ DANGLING_DATASET_IDS_SQL = with_ctes(CTE_INDEX) + """
 SELECT d.source, d.dataset_idx, count(DISTINCT d.hash) AS hashes
 FROM decoded d LEFT JOIN manifest m ON d.dir_id = m.dir_id AND d.dataset_idx = m.dataset_idx
 WHERE m.dataset_idx IS NULL GROUP BY d.source, d.dataset_idx"""
+
+HASH_SCALED_BOUND_CHECK_SQL = with_ctes(CTE_INDEX) + """
+, ks AS (SELECT DISTINCT v.source, v.dir_id,
+                CASE WHEN v.hash < 0 THEN v.hash::HUGEINT + 18446744073709551616 ELSE v.hash::HUGEINT END AS u
+         FROM valid v)
+SELECT k.source, s.scaled, (18446744073709551616 // s.scaled)::DECIMAL(20,0) AS bound, count(*) AS keys,
+       sum(CASE WHEN k.u * s.scaled >= 18446744073709551616 THEN 1 ELSE 0 END)::BIGINT AS above_bound,
+       max(k.u)::DECIMAL(20,0) AS max_hash
+FROM ks k JOIN stamp s USING (dir_id) GROUP BY k.source, s.scaled"""

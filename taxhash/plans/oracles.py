@@ -19,6 +19,7 @@ ORACLE_SQL: dict[str, str] = {
     "dataset_accessions": index.DATASET_ACCESSIONS_SQL,
     "postings_manifest_join": index.POSTINGS_MANIFEST_JOIN_SQL,
     "dangling_dataset_ids": index.DANGLING_DATASET_IDS_SQL,
+    "hash_scaled_bound_check": index.HASH_SCALED_BOUND_CHECK_SQL,
     "taxonomy_csv_parse": taxonomy.TAXONOMY_CSV_PARSE_SQL,
     "taxonomy_lineages": taxonomy.TAXONOMY_LINEAGES_SQL,
     "taxonomy_last_wins": taxonomy.TAXONOMY_LAST_WINS_SQL,
