@@ -56,7 +56,8 @@ def check_prefix_ids(taxonomy: DataFrame) -> None:
 
 
 def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
-                 with_taxonomy: bool = True, keep_ids: bool = False) -> DataFrame:
+                 with_taxonomy: bool = True, keep_ids: bool = False,
+                 dimension_broadcast: bool = True) -> DataFrame:
     """Export rows from postings (source, dir_id, hash, dataset_idx).
 
     Postings may repeat: the per-hash sets drop repeats.
@@ -68,6 +69,11 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
     ``datasets`` is joined as given (wrap it in ``sized_broadcast``).
     ``keep_ids`` adds ``dir_id`` and ``dataset_ids``, the sorted positions
     incl. those without a manifest row.
+
+    With ``dimension_broadcast`` (``datasets`` is broadcast) only the ids are
+    shuffled on the hash and names and lineages are joined after the
+    exchange; the broadcast join keeps the hash partitioning, so the grouping
+    needs no second shuffle. Otherwise the dimension join shuffles first.
     """
     dim = datasets.select("dir_id", "dataset_idx", "display_name", "lineage",
                           F.lit(True).alias("backed"))
@@ -75,10 +81,12 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
     aggs = [F.sort_array(F.collect_set(item)).alias("ds")]
     if keep_ids:
         aggs.append(F.sort_array(F.collect_set("dataset_idx")).alias("dataset_ids"))
-    grouped = (postings.select("source", "dir_id", "hash", "dataset_idx")
-               .join(dim, ["dir_id", "dataset_idx"], "left")
-               .repartition("hash")
-               .groupBy("source", "dir_id", "hash").agg(*aggs))
+    ids = postings.select("source", "dir_id", "hash", "dataset_idx")
+    if dimension_broadcast:
+        joined = ids.repartition("hash").join(dim, ["dir_id", "dataset_idx"], "left")
+    else:
+        joined = ids.join(dim, ["dir_id", "dataset_idx"], "left").repartition("hash")
+    grouped = joined.groupBy("source", "dir_id", "hash").agg(*aggs)
     names = F.transform("ds", lambda x: x["display_name"])
     extra = ["dir_id", "dataset_ids"] if keep_ids else []
     st = F.broadcast(stamps.select("dir_id", "ksize", "scaled"))  # one row per index

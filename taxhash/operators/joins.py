@@ -42,6 +42,13 @@ def size_of(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["b"] or 0)
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` is within both broadcast limits (one aggregate job)."""
+    rows, size = size_of(df)
+    return rows <= max_rows and size <= max_bytes
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                     max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``broadcast(df)`` when it is within both limits, else ``df`` unchanged.
@@ -49,5 +56,4 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     Meant for dimensions (manifests, taxonomy maps, per-index stamps); the
     check is one aggregate job over the dimension.
     """
-    rows, size = size_of(df)
-    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxhash.operators.export import check_prefix_ids, dataset_dimension
-from taxhash.operators.joins import sized_broadcast
+from taxhash.operators.joins import fits_broadcast, sized_broadcast
 from taxhash.operators.validation import require_valid_indexes
 from taxhash.sources.index import (decoded_postings, index_sources, index_stamps,
                                    manifest_records, stamp_pairs, valid_postings)
@@ -70,10 +71,19 @@ class ExportInputs:
     def taxonomy(self) -> DataFrame | None:
         return taxonomy_map(self.tables.taxonomy_lines) if self.with_taxonomy else None
 
+    @cached_property
+    def _dimension(self) -> DataFrame:
+        return dataset_dimension(self.manifest, self.taxonomy)
+
+    @cached_property
+    def datasets_fit(self) -> bool:
+        """Whether the dataset dimension is small enough to broadcast."""
+        return fits_broadcast(self._dimension)
+
     @cached_property
     def datasets(self) -> DataFrame:
-        """Dataset dimension, broadcast when its row count allows."""
-        return sized_broadcast(dataset_dimension(self.manifest, self.taxonomy))
+        """Dataset dimension, broadcast when its size allows."""
+        return F.broadcast(self._dimension) if self.datasets_fit else self._dimension
 
     @cached_property
     def datasets_with_ids(self) -> DataFrame:
