@@ -109,17 +109,25 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
 
 
 def hash_buckets(postings: DataFrame, datasets: DataFrame,
-                 keys: tuple[str, ...] = ("source", "dir_id", "hash")) -> DataFrame:
+                 keys: tuple[str, ...] = ("source", "dir_id", "hash"),
+                 dimension_broadcast: bool = True) -> DataFrame:
     """Classification bucket per group of postings, without building lists.
 
     ``datasets`` must carry prefix ids (``dataset_dimension(prefix_ids=True)``)
     and is joined as given: pass it through ``sized_broadcast`` to broadcast.
     Postings may hold repeats: every aggregate is a min or max. Columns:
-    ``keys`` + bucket + depth.
+    ``keys`` + bucket + depth. ``keys`` must include ``hash``.
+
+    With ``dimension_broadcast`` the postings are shuffled on the hash as
+    bare ids and the prefix ids are joined after the exchange, so the shuffle
+    carries a few longs per posting instead of the 25 partial aggregates.
     """
     from taxhash.functions.lca import lca_depth_from_aggs
     dim = datasets.select("dir_id", "dataset_idx", "lineage", *PREFIX_COLUMNS)
-    joined = postings.join(dim, ["dir_id", "dataset_idx"], "left")
+    ids = postings.select(*dict.fromkeys([*keys, "dir_id", "dataset_idx"]))
+    if dimension_broadcast:
+        ids = ids.repartition("hash")
+    joined = ids.join(dim, ["dir_id", "dataset_idx"], "left")
     return (joined.groupBy(*keys).agg(*lca_partial_aggs())
             .select(*keys, bucket_from_aggs().alias("bucket"),
                     lca_depth_from_aggs().alias("depth")))

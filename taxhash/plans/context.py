@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxhash.operators.export import check_prefix_ids, dataset_dimension
-from taxhash.operators.joins import fits_broadcast, sized_broadcast
+from taxhash.operators.joins import fits_broadcast
 from taxhash.operators.validation import require_valid_indexes
 from taxhash.sources.index import (decoded_postings, index_sources, index_stamps,
                                    manifest_records, stamp_pairs, valid_postings)
@@ -86,11 +86,21 @@ class ExportInputs:
         return F.broadcast(self._dimension) if self.datasets_fit else self._dimension
 
     @cached_property
-    def datasets_with_ids(self) -> DataFrame:
-        """Dataset dimension with prefix ids, checked for id collisions."""
+    def _dimension_with_ids(self) -> DataFrame:
         if self.taxonomy is not None:
             check_prefix_ids(self.taxonomy)
-        return sized_broadcast(dataset_dimension(self.manifest, self.taxonomy, prefix_ids=True))
+        return dataset_dimension(self.manifest, self.taxonomy, prefix_ids=True)
+
+    @cached_property
+    def datasets_with_ids_fit(self) -> bool:
+        """Whether the dimension with prefix ids is small enough to broadcast."""
+        return fits_broadcast(self._dimension_with_ids)
+
+    @cached_property
+    def datasets_with_ids(self) -> DataFrame:
+        """Dataset dimension with prefix ids, checked for id collisions."""
+        dim = self._dimension_with_ids
+        return F.broadcast(dim) if self.datasets_with_ids_fit else dim
 
 
 def export_inputs(spark: SparkSession, data_dir: str, with_taxonomy: bool = True,

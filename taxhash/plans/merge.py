@@ -53,7 +53,8 @@ def merged_lca_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     if inputs.taxonomy is None:
         keys = posts.select("hash", "ksize").distinct().withColumn("bucket", F.lit(UNCLASSIFIED))
     else:
-        keys = hash_buckets(posts, inputs.datasets_with_ids, keys=("hash", "ksize"))
+        keys = hash_buckets(posts, inputs.datasets_with_ids, keys=("hash", "ksize"),
+                            dimension_broadcast=inputs.datasets_with_ids_fit)
     counts = keys.groupBy("ksize", F.col("bucket").alias("lca_rank")).agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy("ksize"))
     return counts.select("ksize", "lca_rank", "count", percent_of(F.col("count"), total).alias("percent"))
