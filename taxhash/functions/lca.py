@@ -118,20 +118,27 @@ def prefix_texts(lineage: Column) -> Column:
         lambda d: F.struct(d.alias("depth"), F.array_join(F.slice(parts, 1, d), ";").alias("prefix")))
 
 
-def lca_partial_aggs(lineage: str = "lineage") -> list[Column]:
-    """Aggregates per group whose combination gives the common depth.
+def lca_partial_exprs(lineage: str = "lineage") -> dict[str, Column]:
+    """Aggregates per group whose combination gives the common depth, by name.
 
     ``has_lin``: some row has a lineage. For each depth d: ``all_d`` every
     lineage reaches depth d; ``mn_d``/``mx_d`` min and max prefix id. All are
-    min/max, so repeated rows and partial aggregation change nothing.
+    min/max, so repeated rows and partial aggregation change nothing. Use
+    them in ``agg`` (``lca_partial_aggs``) or over a window.
     """
     has = F.col(lineage).isNotNull()
-    aggs = [F.max(has).alias("has_lin")]
+    exprs = {"has_lin": F.max(has)}
     for d in range(1, MAX_PREFIX_DEPTH + 1):
         p = F.col(f"p{d}")
-        aggs += [F.min(F.when(has, p.isNotNull())).alias(f"all{d}"),
-                 F.min(p).alias(f"mn{d}"), F.max(p).alias(f"mx{d}")]
-    return aggs
+        exprs[f"all{d}"] = F.min(F.when(has, p.isNotNull()))
+        exprs[f"mn{d}"] = F.min(p)
+        exprs[f"mx{d}"] = F.max(p)
+    return exprs
+
+
+def lca_partial_aggs(lineage: str = "lineage") -> list[Column]:
+    """``lca_partial_exprs`` as named aggregate columns."""
+    return [e.alias(name) for name, e in lca_partial_exprs(lineage).items()]
 
 
 def lca_depth_from_aggs() -> Column:

@@ -131,3 +131,25 @@ def hash_buckets(postings: DataFrame, datasets: DataFrame,
     return (joined.groupBy(*keys).agg(*lca_partial_aggs())
             .select(*keys, bucket_from_aggs().alias("bucket"),
                     lca_depth_from_aggs().alias("depth")))
+
+
+def posting_buckets(postings: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Each distinct manifest-backed posting with the bucket of its hash.
+
+    ``postings``: distinct (source, dir_id, hash, dataset_idx), partitioned
+    on the hash (``decoded_postings``); ``datasets`` carries prefix ids. The
+    LCA aggregates run over a window per (source, dir_id, hash), so every
+    posting learns its hash's bucket without joining a per-hash table back:
+    with a broadcast dimension the only shuffle is the one the postings
+    already had. Columns: source, dir_id, hash, dataset_idx, bucket.
+    """
+    from pyspark.sql import Window
+    from taxhash.functions.lca import lca_partial_exprs
+    dim = datasets.select("dir_id", "dataset_idx", "lineage", *PREFIX_COLUMNS, F.lit(True).alias("backed"))
+    w = Window.partitionBy("source", "dir_id", "hash")
+    per_hash = [e.over(w).alias(name) for name, e in lca_partial_exprs().items()]
+    return (postings.select("source", "dir_id", "hash", "dataset_idx")
+            .join(dim, ["dir_id", "dataset_idx"], "left")
+            .select("source", "dir_id", "hash", "dataset_idx", "backed", *per_hash)
+            .where(F.col("backed"))
+            .select("source", "dir_id", "hash", "dataset_idx", bucket_from_aggs().alias("bucket")))
