@@ -12,8 +12,8 @@ from taxhash.session import work_dir
 from taxhash.sinks.commit import read_table
 from taxhash.sources.index import index_sources
 from taxhash.sources.tables import load_tables
-from taxhash.streaming.postings import (postings_stream, stream_hash_buckets, stream_hourly_entries,
-                                        stream_index_sets, summary_from_buckets)
+from taxhash.streaming.postings import (index_sets_table, postings_stream, stream_hash_buckets,
+                                        stream_hourly_entries, stream_index_sets, summary_from_buckets)
 
 
 def _places(spark: SparkSession, kind: str, data_dir: str) -> tuple[str, str]:
@@ -31,7 +31,7 @@ def stream_index_build_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     location, checkpoint = _places(spark, "stream-sets", data_dir)
     stream_index_sets(_stream(spark, data_dir), index_sources(load_tables(spark, data_dir)),
                       location, checkpoint)
-    return read_table(spark, location)
+    return index_sets_table(spark, location)
 
 
 def stream_postings_lca_summary(spark: SparkSession, data_dir: str) -> DataFrame:

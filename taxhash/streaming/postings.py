@@ -3,10 +3,10 @@
 Entries are read with ``readStream`` from Parquet files of the postings
 schema; index directories, manifests and taxonomy are static inputs joined to
 the stream. Stateful aggregation keeps per-key state in the checkpointed
-state store; every micro-batch of changed keys is upserted into a table
-published through the commit log (``taxhash.sinks.commit``). Replaying a
-batch after a restart rewrites the same keys with the same values, so the
-result is exactly once.
+state store; every micro-batch of changed keys is appended to a keyed log
+published through the commit log (``taxhash.sinks.commit``), whose newest
+row per key is the table. Replaying a batch after a restart commits the same
+keys with the same values, so the result is exactly once.
 """
 
 from __future__ import annotations
@@ -20,7 +20,11 @@ from taxhash.functions.ranks import UNCLASSIFIED
 from taxhash.operators.export import PREFIX_COLUMNS
 from taxhash.operators.summary import summary_per_source
 from taxhash.plans.context import ExportInputs
-from taxhash.sinks.commit import commit_table, has_table, read_table, upsert
+from taxhash.sinks.commit import commit_batch, commit_table, compact_log, read_keyed_log
+
+# Keys of the tables the streams maintain.
+SET_KEYS = ["source", "hash"]
+BUCKET_KEYS = ["dir_id", "hash"]
 
 
 def postings_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -41,14 +45,21 @@ def decode_stream(stream: DataFrame, sources: DataFrame) -> DataFrame:
     return decode_keys(kept).select("source", "dir_id", "hash", "dataset_idx", "added_at")
 
 
-def _upsert_sink(location: str, keys: list[str]):
+# Micro-batches between compactions of a keyed log.
+COMPACT_EVERY = 20
+
+
+def _log_sink(location: str, keys: list[str], compact_every: int = COMPACT_EVERY):
+    """Append each batch's changed rows to a keyed log; compact it now and then.
+
+    In update mode a batch holds the full current value of every key it
+    changed, so the newest row per key is the table and each batch costs its
+    own size, not the table's.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if has_table(spark, location):
-            merged = upsert(read_table(spark, location), batch, keys)
-        else:
-            merged = batch
-        commit_table(merged, location, note=f"batch {batch_id}")
+        commit_batch(batch, location, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_log(batch.sparkSession, location, keys, batch_id)
     return write
 
 
@@ -74,7 +85,7 @@ def stream_index_sets(stream: DataFrame, sources: DataFrame, location: str, chec
             .agg(F.collect_set("dataset_idx").alias("ids"))
             .select("source", "hash", F.array_sort("ids").alias("dataset_ids"),
                     F.size("ids").cast("int").alias("n_datasets")))
-    writer = sets.writeStream.outputMode("update").foreachBatch(_upsert_sink(location, ["source", "hash"]))
+    writer = sets.writeStream.outputMode("update").foreachBatch(_log_sink(location, SET_KEYS))
     return _run(writer, checkpoint, available_now)
 
 
@@ -96,14 +107,18 @@ def stream_hash_buckets(stream: DataFrame, inputs: ExportInputs, location: str,
         buckets = (posts.join(dim, ["dir_id", "dataset_idx"], "left")
                    .groupBy("source", "dir_id", "hash").agg(*lca_partial_aggs())
                    .select("source", "dir_id", "hash", bucket_from_aggs().alias("bucket")))
-    writer = buckets.writeStream.outputMode("update").foreachBatch(
-        _upsert_sink(location, ["dir_id", "hash"]))
+    writer = buckets.writeStream.outputMode("update").foreachBatch(_log_sink(location, BUCKET_KEYS))
     return _run(writer, checkpoint, available_now)
 
 
 def summary_from_buckets(spark: SparkSession, inputs: ExportInputs, location: str) -> DataFrame:
     """Per-index LCA summary of the bucket table maintained by ``stream_hash_buckets``."""
-    return summary_per_source(read_table(spark, location), inputs.stamps)
+    return summary_per_source(read_keyed_log(spark, location, BUCKET_KEYS), inputs.stamps)
+
+
+def index_sets_table(spark: SparkSession, location: str) -> DataFrame:
+    """The inverted index maintained by ``stream_index_sets``."""
+    return read_keyed_log(spark, location, SET_KEYS)
 
 
 def stream_hourly_entries(stream: DataFrame, sources: DataFrame, location: str, checkpoint: str,
