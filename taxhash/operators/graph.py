@@ -25,14 +25,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "sourc
         from_nb = (both.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "lv"), [group, "v"])
                    .groupBy(group, "u").agg(F.min("lv").alias("nb")))
         stepped = (labels.join(from_nb, [group, "u"], "left")
-                   .select(group, "u", F.least("label", F.coalesce("nb", "label")).alias("label")))
+                   .select(group, "u", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("nb", "label")).alias("label")))
         parent = stepped.select(group, F.col("u").alias("label"), F.col("label").alias("pl"))
         jumped = (stepped.join(parent, [group, "label"], "left")
-                  .select(group, "u", F.least("label", F.coalesce("pl", "label")).alias("label")))
+                  .select(group, "u", "old", F.least("label", F.coalesce("pl", "label")).alias("label")))
         jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), [group, "u"])
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        # the previous label rides along, so the test reads the checkpoint alone
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     else:
