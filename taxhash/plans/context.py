@@ -14,7 +14,8 @@ from taxhash.operators.validation import require_valid_indexes
 from taxhash.sources.index import (decoded_postings, index_sources, index_stamps,
                                    manifest_records, stamp_pairs, valid_postings)
 from taxhash.sources.tables import IndexTables, load_tables
-from taxhash.sources.taxonomy import require_usable, taxonomy_map
+from taxhash.session import work_dir
+from taxhash.sources.taxonomy import parse_taxonomy_lines, require_usable, taxonomy_map
 
 
 @dataclass
@@ -23,6 +24,11 @@ class ExportInputs:
 
     ``validate`` runs the index and taxonomy checks first, so a run with a bad
     directory or an unusable taxonomy file fails before any work.
+
+    The parsed taxonomy and the manifest records are small and read by
+    several steps (checks, size checks, the broadcast dimension), so each is
+    materialized once with ``checkpoint()`` in the session's shared
+    checkpoint folder instead of being recomputed by every step.
     """
 
     tables: IndexTables
@@ -30,10 +36,16 @@ class ExportInputs:
     validate: bool = True
 
     def __post_init__(self):
+        work_dir(self.spark)
         if self.validate:
             require_valid_indexes(self.tables)
             if self.with_taxonomy:
-                require_usable(self.tables.taxonomy_lines)
+                require_usable(self.tables.taxonomy_lines, self.parsed_taxonomy)
+
+    @cached_property
+    def parsed_taxonomy(self) -> DataFrame:
+        """Every taxonomy data line parsed, materialized once."""
+        return parse_taxonomy_lines(self.tables.taxonomy_lines).checkpoint()
 
     @property
     def spark(self) -> SparkSession:
@@ -55,7 +67,8 @@ class ExportInputs:
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return manifest_records(self.tables)
+        """Manifest records of the indexes, materialized once."""
+        return manifest_records(self.tables).checkpoint()
 
     @cached_property
     def stamps(self) -> DataFrame:
@@ -69,7 +82,7 @@ class ExportInputs:
 
     @cached_property
     def taxonomy(self) -> DataFrame | None:
-        return taxonomy_map(self.tables.taxonomy_lines) if self.with_taxonomy else None
+        return taxonomy_map(self.tables.taxonomy_lines, self.parsed_taxonomy) if self.with_taxonomy else None
 
     @cached_property
     def _dimension(self) -> DataFrame:

@@ -113,10 +113,13 @@ def load_stats(parsed: DataFrame) -> DataFrame:
             .withColumn("usable", F.col("entries") > 0))
 
 
-def load_stats_all_files(lines: DataFrame) -> DataFrame:
-    """``load_stats`` with a row also for files that hold only a header."""
+def load_stats_all_files(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """``load_stats`` with a row also for files that hold only a header.
+
+    ``parsed``: ``parse_taxonomy_lines(lines)`` when already at hand.
+    """
     files = lines.select("file_name").distinct()
-    stats = load_stats(parse_taxonomy_lines(lines))
+    stats = load_stats(parse_taxonomy_lines(lines) if parsed is None else parsed)
     return (files.join(stats, "file_name", "left")
             .select("file_name",
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
@@ -125,15 +128,15 @@ def load_stats_all_files(lines: DataFrame) -> DataFrame:
                     F.coalesce("usable", F.lit(False)).alias("usable")))
 
 
-def require_usable(lines: DataFrame) -> None:
+def require_usable(lines: DataFrame, parsed: DataFrame | None = None) -> None:
     """Raise ``TaxonomyError`` naming every file that has no usable row."""
-    bad = (load_stats_all_files(lines).where(~F.col("usable"))
+    bad = (load_stats_all_files(lines, parsed).where(~F.col("usable"))
            .select("file_name").orderBy("file_name").collect())
     if bad:
         names = ", ".join(r.file_name for r in bad)
         raise TaxonomyError(f"no usable taxonomy row in: {names}")
 
 
-def taxonomy_map(lines: DataFrame) -> DataFrame:
+def taxonomy_map(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """The accession -> lineage map used by exports."""
-    return last_wins(taxonomy_lineages(parse_taxonomy_lines(lines)))
+    return last_wins(taxonomy_lineages(parse_taxonomy_lines(lines) if parsed is None else parsed))
