@@ -44,3 +44,23 @@ def test_unsigned_order(spark):
     df = spark.createDataFrame([(v,) for v in vals], "h long")
     got = [r.h for r in df.orderBy(unsigned_order_key(F.col("h"))).collect()]
     assert got == sorted(vals, key=lambda v: v % 2**64)
+
+
+def test_scaled_bound_counts_exact_edges(spark, tmp_path):
+    """Hashes at 2^64 / scaled edges; made-up index rows."""
+    from decimal import Decimal
+
+    from builders import mrow, prow, write_folder, T0
+    from taxhash.plans.index import hash_scaled_bound_check
+
+    below, above, top = 18446744073709551, 18446744073709552, 2**64 - 1   # 2^64 / 1000 = ...551.616
+    folder = write_folder(
+        spark, str(tmp_path / "bound"),
+        [(1, "/x/idx", True, T0)],
+        [mrow(1, 0, "GX_1.1 a"), mrow(1, 1, "GX_2.1 b")],
+        [prow(1, 5, 0), prow(1, below, 0), prow(1, above, 0), prow(1, above, 1), prow(1, top, 1),
+         prow(1, top, 1)],
+        {"tax/a.csv": ["ident,domain", "GX_1.1,d__A"]})
+    row = hash_scaled_bound_check(spark, folder).collect()[0]
+    assert (row.source, row.scaled, row.keys, row.above_bound) == ("idx", 1000, 4, 2)
+    assert row.bound == Decimal(below) and row.max_hash == Decimal(top)
