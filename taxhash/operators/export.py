@@ -55,9 +55,28 @@ def check_prefix_ids(taxonomy: DataFrame) -> None:
         raise PrefixIdCollision(f"lineage prefix ids collide at depth {clash[0].depth}")
 
 
+def dataset_members(postings: DataFrame, keys: tuple[str, ...] = ("source", "dir_id", "hash")) -> DataFrame:
+    """One row per key group and distinct dataset position: (keys, dir_id, dataset_idx).
+
+    The positions of each group are gathered with ``collect_set``, whose
+    partial sets are combined map-side, so repeated entries (even a run of
+    copies holding a large share of all rows) collapse before the one
+    shuffle, which carries bare ids only. The sets are then exploded;
+    explode and later broadcast joins keep the partitioning on ``keys``, so
+    a following aggregation by ``keys`` needs no second shuffle. A group's
+    set is bounded by the number of datasets of the index.
+    """
+    keys = tuple(keys)
+    if "dir_id" in keys:
+        sets = postings.groupBy(*keys).agg(F.collect_set("dataset_idx").alias("_m"))
+        return sets.select(*keys, F.explode("_m").alias("dataset_idx"))
+    sets = postings.groupBy(*keys).agg(F.collect_set(F.struct("dir_id", "dataset_idx")).alias("_m"))
+    return (sets.select(*keys, F.explode("_m").alias("_p"))
+            .select(*keys, F.col("_p.dir_id").alias("dir_id"), F.col("_p.dataset_idx").alias("dataset_idx")))
+
+
 def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
-                 with_taxonomy: bool = True, keep_ids: bool = False,
-                 dimension_broadcast: bool = True) -> DataFrame:
+                 with_taxonomy: bool = True, keep_ids: bool = False) -> DataFrame:
     """Export rows from postings (source, dir_id, hash, dataset_idx).
 
     Postings may repeat: the per-hash sets drop repeats.
@@ -70,22 +89,17 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
     ``keep_ids`` adds ``dir_id`` and ``dataset_ids``, the sorted positions
     incl. those without a manifest row.
 
-    With ``dimension_broadcast`` (``datasets`` is broadcast) only the ids are
-    shuffled on the hash and names and lineages are joined after the
-    exchange; the broadcast join keeps the hash partitioning, so the grouping
-    needs no second shuffle. Otherwise the dimension join shuffles first.
+    Only ids are shuffled (``dataset_members``); names and lineages are
+    joined to the distinct positions after the exchange, and with a broadcast
+    dimension the final grouping reuses the partitioning.
     """
     dim = datasets.select("dir_id", "dataset_idx", "display_name", "lineage",
                           F.lit(True).alias("backed"))
     item = F.when(F.col("backed"), F.struct("dataset_idx", "display_name", "lineage"))
-    aggs = [F.sort_array(F.collect_set(item)).alias("ds")]
+    aggs = [F.sort_array(F.collect_list(item)).alias("ds")]
     if keep_ids:
-        aggs.append(F.sort_array(F.collect_set("dataset_idx")).alias("dataset_ids"))
-    ids = postings.select("source", "dir_id", "hash", "dataset_idx")
-    if dimension_broadcast:
-        joined = ids.repartition("hash").join(dim, ["dir_id", "dataset_idx"], "left")
-    else:
-        joined = ids.join(dim, ["dir_id", "dataset_idx"], "left").repartition("hash")
+        aggs.append(F.sort_array(F.collect_list("dataset_idx")).alias("dataset_ids"))
+    joined = dataset_members(postings).join(dim, ["dir_id", "dataset_idx"], "left")
     grouped = joined.groupBy("source", "dir_id", "hash").agg(*aggs)
     names = F.transform("ds", lambda x: x["display_name"])
     extra = ["dir_id", "dataset_ids"] if keep_ids else []
@@ -109,25 +123,21 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
 
 
 def hash_buckets(postings: DataFrame, datasets: DataFrame,
-                 keys: tuple[str, ...] = ("source", "dir_id", "hash"),
-                 dimension_broadcast: bool = True) -> DataFrame:
+                 keys: tuple[str, ...] = ("source", "dir_id", "hash")) -> DataFrame:
     """Classification bucket per group of postings, without building lists.
 
     ``datasets`` must carry prefix ids (``dataset_dimension(prefix_ids=True)``)
     and is joined as given: pass it through ``sized_broadcast`` to broadcast.
     Postings may hold repeats: every aggregate is a min or max. Columns:
-    ``keys`` + bucket + depth. ``keys`` must include ``hash``.
+    ``keys`` + bucket + depth.
 
-    With ``dimension_broadcast`` the postings are shuffled on the hash as
-    bare ids and the prefix ids are joined after the exchange, so the shuffle
-    carries a few longs per posting instead of the 25 partial aggregates.
+    Only ids are shuffled (``dataset_members``); the prefix ids are joined to
+    the distinct positions after the exchange, so the shuffle carries a few
+    ids per posting instead of the 25 partial aggregates.
     """
     from taxhash.functions.lca import lca_depth_from_aggs
     dim = datasets.select("dir_id", "dataset_idx", "lineage", *PREFIX_COLUMNS)
-    ids = postings.select(*dict.fromkeys([*keys, "dir_id", "dataset_idx"]))
-    if dimension_broadcast:
-        ids = ids.repartition("hash")
-    joined = ids.join(dim, ["dir_id", "dataset_idx"], "left")
+    joined = dataset_members(postings, keys).join(dim, ["dir_id", "dataset_idx"], "left")
     return (joined.groupBy(*keys).agg(*lca_partial_aggs())
             .select(*keys, bucket_from_aggs().alias("bucket"),
                     lca_depth_from_aggs().alias("depth")))
@@ -136,19 +146,19 @@ def hash_buckets(postings: DataFrame, datasets: DataFrame,
 def posting_buckets(postings: DataFrame, datasets: DataFrame) -> DataFrame:
     """Each distinct manifest-backed posting with the bucket of its hash.
 
-    ``postings``: distinct (source, dir_id, hash, dataset_idx), partitioned
-    on the hash (``decoded_postings``); ``datasets`` carries prefix ids. The
-    LCA aggregates run over a window per (source, dir_id, hash), so every
-    posting learns its hash's bucket without joining a per-hash table back:
-    with a broadcast dimension the only shuffle is the one the postings
-    already had. Columns: source, dir_id, hash, dataset_idx, bucket.
+    ``postings``: (source, dir_id, hash, dataset_idx), repeats allowed;
+    ``datasets`` carries prefix ids. The distinct positions per hash come
+    from ``dataset_members`` (one shuffle of ids); the LCA aggregates then run
+    over a window per (source, dir_id, hash) on that partitioning, so every
+    posting learns its hash's bucket without joining a per-hash table back.
+    Columns: source, dir_id, hash, dataset_idx, bucket.
     """
     from pyspark.sql import Window
     from taxhash.functions.lca import lca_partial_exprs
     dim = datasets.select("dir_id", "dataset_idx", "lineage", *PREFIX_COLUMNS, F.lit(True).alias("backed"))
     w = Window.partitionBy("source", "dir_id", "hash")
     per_hash = [e.over(w).alias(name) for name, e in lca_partial_exprs().items()]
-    return (postings.select("source", "dir_id", "hash", "dataset_idx")
+    return (dataset_members(postings)
             .join(dim, ["dir_id", "dataset_idx"], "left")
             .select("source", "dir_id", "hash", "dataset_idx", "backed", *per_hash)
             .where(F.col("backed"))

@@ -50,13 +50,11 @@ def valid_postings(tables: IndexTables, postings: DataFrame | None = None) -> Da
 def decoded_postings(tables: IndexTables, postings: DataFrame | None = None) -> DataFrame:
     """One row per distinct (dir_id, hash, dataset_idx): the index scan.
 
-    Columns: source, dir_id, hash, dataset_idx. The rows are partitioned on
-    ``hash`` before the distinct: that is the one shuffle the distinct needs
-    anyway, and every later aggregation keyed by the hash (sets per hash,
-    keys per index, pairs) reuses it instead of shuffling again.
+    Columns: source, dir_id, hash, dataset_idx. Repeats collapse map-side
+    before the shuffle of the distinct.
     """
     return (valid_postings(tables, postings)
-            .select("source", "dir_id", "hash", "dataset_idx").repartition("hash").distinct())
+            .select("source", "dir_id", "hash", "dataset_idx").distinct())
 
 
 def manifest_records(tables: IndexTables) -> DataFrame:
