@@ -131,13 +131,14 @@ def hash_buckets(postings: DataFrame, datasets: DataFrame,
     Postings may hold repeats: every aggregate is a min or max. Columns:
     ``keys`` + bucket + depth.
 
-    Only ids are shuffled (``dataset_members``); the prefix ids are joined to
-    the distinct positions after the exchange, so the shuffle carries a few
-    ids per posting instead of the 25 partial aggregates.
+    The prefix ids are joined before the shuffle (broadcast) and the
+    aggregates are combined map-side in Spark's code-generated hash
+    aggregate, so repeated entries and a hash held by very many datasets
+    collapse before the exchange.
     """
     from taxhash.functions.lca import lca_depth_from_aggs
     dim = datasets.select("dir_id", "dataset_idx", "lineage", *PREFIX_COLUMNS)
-    joined = dataset_members(postings, keys).join(dim, ["dir_id", "dataset_idx"], "left")
+    joined = postings.join(dim, ["dir_id", "dataset_idx"], "left")
     return (joined.groupBy(*keys).agg(*lca_partial_aggs())
             .select(*keys, bucket_from_aggs().alias("bucket"),
                     lca_depth_from_aggs().alias("depth")))

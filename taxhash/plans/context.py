@@ -14,7 +14,6 @@ from taxhash.operators.validation import require_valid_indexes
 from taxhash.sources.index import (decoded_postings, index_sources, index_stamps,
                                    manifest_records, stamp_pairs, valid_postings)
 from taxhash.sources.tables import IndexTables, load_tables
-from taxhash.session import work_dir
 from taxhash.sources.taxonomy import parse_taxonomy_lines, require_usable, taxonomy_map
 
 
@@ -25,10 +24,9 @@ class ExportInputs:
     ``validate`` runs the index and taxonomy checks first, so a run with a bad
     directory or an unusable taxonomy file fails before any work.
 
-    The parsed taxonomy and the manifest records are small and read by
-    several steps (checks, size checks, the broadcast dimension), so each is
-    materialized once with ``checkpoint()`` in the session's shared
-    checkpoint folder instead of being recomputed by every step.
+    The parsed taxonomy feeds both the usability check and the map, and the
+    manifest records feed the stamps and the dimension; both are small and
+    recomputed by each step that reads them.
     """
 
     tables: IndexTables
@@ -36,7 +34,6 @@ class ExportInputs:
     validate: bool = True
 
     def __post_init__(self):
-        work_dir(self.spark)
         if self.validate:
             require_valid_indexes(self.tables)
             if self.with_taxonomy:
@@ -44,8 +41,8 @@ class ExportInputs:
 
     @cached_property
     def parsed_taxonomy(self) -> DataFrame:
-        """Every taxonomy data line parsed, materialized once."""
-        return parse_taxonomy_lines(self.tables.taxonomy_lines).checkpoint()
+        """Every taxonomy data line parsed."""
+        return parse_taxonomy_lines(self.tables.taxonomy_lines)
 
     @property
     def spark(self) -> SparkSession:
@@ -67,8 +64,8 @@ class ExportInputs:
 
     @cached_property
     def manifest(self) -> DataFrame:
-        """Manifest records of the indexes, materialized once."""
-        return manifest_records(self.tables).checkpoint()
+        """Manifest records of the indexes."""
+        return manifest_records(self.tables)
 
     @cached_property
     def stamps(self) -> DataFrame:
