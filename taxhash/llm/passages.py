@@ -17,20 +17,38 @@ MINIMISER_WORDS = 4
 
 
 def super_windows(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """(key, doc, sig, run): every run of windows that share their minimiser."""
+    """(key, doc, sig, run, shared): every run of windows that share their minimiser.
+
+    ``shared`` tells that the same batch has the minimiser again.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, sig = column(batch, "doc"), column(batch, "sig")
+            doc, sig, found = column(batch, "doc"), column(batch, "sig"), []
             for first_row, _, data, offsets in text_slices(batch.column("text")):
                 codes, words, _, _ = word_units(data, offsets)
                 first, _, _, key = minimiser_runs(codes, words, window, gram)
                 row = owner(words, first)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(doc[row + first_row]), pa.array(sig[row + first_row]),
-                     pa.array((first - words[row]).astype(np.int64))], ["key", "doc", "sig", "run"])
+                found.append((key.view(np.int64), row + first_row, first - words[row]))
+            if found:
+                key, row, run = map(np.concatenate, zip(*found, strict=True))
+                _, which, count = np.unique(key, return_inverse=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc[row]), pa.array(sig[row]), pa.array(run), pa.array((count > 1)[which])],
+                                                 ["key", "doc", "sig", "run", "shared"])
+
+    return texts.mapInArrow(scan, "key long, doc long, sig long, run long, shared boolean")
 
-    return texts.mapInArrow(scan, "key long, doc long, sig long, run long")
+
+def repeated_minimisers(runs: DataFrame) -> DataFrame:
+    """The runs whose minimiser occurs more than once.
+
+    Runs that know it from their own batch are dealt out by document instead of
+    by minimiser, so a minimiser that much of the corpus has does not meet in
+    one task.
+    """
+    repeated = runs.groupBy("key").count().where("count > 1").select(F.col("key").alias("repeated"))
+    at = F.when(F.col("shared"), F.xxhash64("doc", "run")).otherwise(F.col("key"))
+    return runs.join(repeated, at == F.col("repeated"), "left").where("shared or repeated is not null").select("doc", "sig", "run")
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, gram: int = MINIMISER_WORDS) -> DataFrame:
@@ -52,8 +70,6 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, g
     in the order. Other columns are ignored.
     """
     texts = keyed(documents)
-    runs = super_windows(texts, window, gram)
-    shared = runs.groupBy("key").count().where("count > 1").select("key")
-    chosen = runs.join(shared, "key", "left_semi")
+    chosen = repeated_minimisers(super_windows(texts, window, gram))
     packed = packed_runs(texts, chosen, word_units, window, gram, first_stays=True)
     return cut(texts, repeated_spans(packed, word_units, window, first_stays=True), word_units, b" ")
