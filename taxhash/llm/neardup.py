@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxhash.llm.repeats import NO_ID, keyed, word_units
+from taxhash.llm.storage import stored
 from taxhash.llm.textscan import RollingHash, inside_text, mix, owner, text_slices
 from taxhash.operators.graph import connected_components
-from taxhash.session import scratch_path, work_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -228,7 +228,7 @@ def exact_links(texts: DataFrame, candidates: DataFrame, similarity: float, size
 
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of the nodes of (a, b)."""
-    edges = edges.where("a != b").select(F.lit(0).alias("set"), "a", "b")
+    edges = stored(edges.where("a != b").select(F.lit(0).alias("set"), "a", "b"), "links")
     nodes = edges.select("set", F.col("a").alias("node")).union(edges.select("set", "b")).distinct()
     return connected_components(nodes, edges, group="set").select("node", "component")
 
@@ -246,14 +246,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
 
     Equal texts are reduced to one before anything is compared.
     """
-    spark = documents.sparkSession
-    work_dir(spark)
-    path = scratch_path(spark, "signatures")
     texts = keyed(documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
-    signatures(texts, size).write.parquet(path)
-    made = spark.read.parquet(path)
+    made = stored(signatures(texts, size), "signatures")
     named = made.where(F.col("doc") != NO_ID)
-    distinct = named.groupBy("sig", "signature").agg(F.min("doc").alias("rep"))
+    distinct = stored(named.groupBy("sig", "signature").agg(F.min("doc").alias("rep")), "distinct")
     coarse = components(candidate_links(distinct.where("signature is not null"), similarity))
     candidates = distinct.join(coarse, F.col("rep") == F.col("node")).select("rep", "sig", "component")
     links = exact_links(texts, candidates, similarity, size)
