@@ -90,7 +90,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.out:
         df.write.parquet(args.out)
     else:
-        df.show(50, truncate=False)
+        print(*df.columns, sep="\t")
+        for row in df.toLocalIterator():
+            print(*row, sep="\t")
 
 
 if __name__ == "__main__":

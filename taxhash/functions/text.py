@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after the start of the line or a comma: either a quoted field
-# (which may hold commas and "" for a quote) or a run of non-commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: either a quoted field (which may hold commas and
+# "" for a quote) or a run of non-commas. Possessive, so long fields don't recurse.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def csv_fields(line: Column) -> Column:
     """Raw fields of a CSV line (quotes still on); '' gives one empty field."""
-    return F.when(line == "", F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1))
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

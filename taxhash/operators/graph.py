@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "source",
-                         node: str = "node", max_rounds: int = 200) -> DataFrame:
+                         node: str = "node") -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes``: (group, node); ``edges``: (group, a, b), undirected. Each
@@ -21,7 +21,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "sourc
             .unionByName(edges.select(group, F.col("b").alias("u"), F.col("a").alias("v")))
             .distinct()).checkpoint()
     labels = nodes.select(group, F.col(node).alias("u"), F.col(node).alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_nb = (both.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "lv"), [group, "v"])
                    .groupBy(group, "u").agg(F.min("lv").alias("nb")))
         stepped = (labels.join(from_nb, [group, "u"], "left")
@@ -36,6 +36,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "sourc
         labels = jumped.drop("old")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(group, F.col("u").alias(node), F.col("label").alias("component"))

@@ -59,7 +59,7 @@ def summary_combined(per_source: DataFrame, stamps: DataFrame) -> DataFrame:
 def summary_csv_rows(per_source: DataFrame, combined: DataFrame) -> DataFrame:
     """Rows of the summary CSV with ``percent_text`` (two decimals) and sort keys.
 
-    Sort by (ksize, scaled, combined, source, rank order) for the file.
+    Sort by (combined, ksize, scaled, source, rank order) for the file.
     """
     rows = (per_source.withColumn("is_combined", F.lit(False))
             .unionByName(combined.withColumn("is_combined", F.lit(True))))
@@ -68,7 +68,7 @@ def summary_csv_rows(per_source: DataFrame, combined: DataFrame) -> DataFrame:
                        "is_combined", rank_ordinal(F.col("lca_rank")).alias("rank_ord"))
 
 
-CSV_ORDER = ["ksize", "scaled", "is_combined", "source", "rank_ord"]
+CSV_ORDER = ["is_combined", "ksize", "scaled", "source", "rank_ord"]
 
 
 def console_report(per_source: DataFrame, sources: DataFrame) -> DataFrame:

@@ -63,6 +63,7 @@ def index_scan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("postings"),
         F.sum(F.when(F.col("backed").isNull(), 1).otherwise(0)).cast("bigint").alias("dangling"))
     keys = posts.select("dir_id", "hash").distinct().groupBy("dir_id").agg(F.count(F.lit(1)).alias("keys"))
+    counts = src.join(counts.drop("source"), "dir_id", "left").fillna(0, ["entries", "bad_keys", "undecodable"])
     return (counts.join(distinct_stats, "dir_id", "left").join(keys, "dir_id", "left")
             .select("source", "entries", "bad_keys", "undecodable",
                     (F.col("entries") - F.col("bad_keys") - F.col("undecodable")).alias("valid"),
@@ -150,17 +151,17 @@ SELECT source, hash, list_sort(list(DISTINCT dataset_idx)) AS dataset_ids,
 FROM decoded GROUP BY source, hash"""
 
 INDEX_SCAN_STATS_SQL = with_ctes(CTE_INDEX) + """
-SELECT s.source, count(*) AS entries,
+SELECT s.source, count(p.hash_key) AS entries,
        sum(CASE WHEN octet_length(p.hash_key) <> 8 THEN 1 ELSE 0 END)::BIGINT AS bad_keys,
        sum(CASE WHEN octet_length(p.hash_key) = 8 AND p.dataset_idx IS NULL THEN 1 ELSE 0 END)::BIGINT AS undecodable,
        sum(CASE WHEN octet_length(p.hash_key) = 8 AND p.dataset_idx IS NOT NULL THEN 1 ELSE 0 END)::BIGINT AS valid,
        coalesce(any_value(k.keys), 0)::BIGINT AS keys, coalesce(any_value(k.postings), 0)::BIGINT AS postings,
        coalesce(any_value(k.dangling), 0)::BIGINT AS dangling
-FROM index_postings p JOIN src s USING (dir_id)
+FROM src s LEFT JOIN index_postings p USING (dir_id)
 LEFT JOIN (SELECT d.dir_id, count(DISTINCT d.hash) AS keys, count(*) AS postings,
                   sum(CASE WHEN m.dataset_idx IS NULL THEN 1 ELSE 0 END) AS dangling
            FROM decoded d LEFT JOIN manifest m ON d.dir_id = m.dir_id AND d.dataset_idx = m.dataset_idx
-           GROUP BY d.dir_id) k ON k.dir_id = p.dir_id
+           GROUP BY d.dir_id) k ON k.dir_id = s.dir_id
 GROUP BY s.source"""
 
 INDEX_DIR_VALIDATION_SQL = """

@@ -36,8 +36,7 @@ stamp AS (SELECT source, dir_id, arg_min(ksize, dataset_idx) AS ksize,
                  arg_min(scaled, dataset_idx) AS scaled, count(*) AS datasets
           FROM manifest GROUP BY source, dir_id)"""
 
-_FIELDS = ("CASE WHEN text = '' THEN [''] ELSE "
-           "regexp_extract_all(text, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1) END")
+_FIELDS = "regexp_extract_all(',' || text, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
 _UNQUOTE = ("list_transform({f}, lambda x: nullif(CASE WHEN length(x) >= 2 AND x LIKE '\"%\"' "
             "THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END, ''))")
 
@@ -75,7 +74,7 @@ tpicked AS (
 tparsed AS (
   SELECT file_name, line_no,
          {", ".join(f'CASE WHEN NOT bad_count THEN "{c}" END AS "{c}"' for c in _ALIASES)},
-         CASE WHEN bad_header THEN 'bad_header' WHEN bad_count THEN 'bad_fields'
+         CASE WHEN bad_count THEN 'bad_fields'
               WHEN {" AND ".join(f'"{r}" IS NULL' for r in _RANKS)} THEN 'no_rank' ELSE 'ok' END AS status
   FROM tpicked),
 tlin AS (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +16,15 @@ from taxhash.streaming.postings import (index_sets_table, postings_stream, strea
 
 
 def _places(spark: SparkSession, kind: str, data_dir: str) -> tuple[str, str]:
-    tag = hashlib.sha1(f"{kind}:{data_dir}:{os.getpid()}".encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{kind}:{data_dir}".encode()).hexdigest()[:12]
     base = f"{work_dir(spark)}/{kind}-{tag}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = load_tables(spark, data_dir).postings_path()
+    if any("/index_postings.parquet/" in f for f in spark.read.parquet(path).inputFiles()):
+        return postings_stream(spark, path)  # a folder of part files
     return postings_stream(spark, data_dir.rstrip("/"), glob="index_postings.parquet")
 
 

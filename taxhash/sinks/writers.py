@@ -22,13 +22,18 @@ def write_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     export_frame(df).write.mode(mode).options(**PARQUET_OPTIONS).parquet(path)
 
 
+def write_merged(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write merged rows like an export; an empty taxonomy_list stays null."""
+    df.select(*EXPORT_COLUMNS).write.mode(mode).options(**PARQUET_OPTIONS).parquet(path)
+
+
 def write_summary_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One CSV file with header: source,ksize,scaled,lca_rank,count,percent.
 
     ``rows`` come from ``summary_csv_rows``; the file is ordered by
-    (ksize, scaled) blocks, per-index rows before combined ones. The summary
+    (ksize, scaled) blocks, all per-index rows before the combined ones. The summary
     has a handful of rows per index, so one output task is enough.
     """
-    (rows.orderBy(*CSV_ORDER)
+    (rows.repartition(1).sortWithinPartitions(*CSV_ORDER)
      .select("source", "ksize", "scaled", "lca_rank", "count", F.col("percent_text").alias("percent"))
-     .coalesce(1).write.mode(mode).option("header", True).csv(path))
+     .write.mode(mode).option("header", True).csv(path))

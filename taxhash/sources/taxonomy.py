@@ -4,9 +4,9 @@ Each file's first line is its header. Columns are matched by name, exact and
 case-sensitive: ``ident`` (aliases ``identifier``, ``accession``), ``domain``
 (alias ``superkingdom``), ``phylum``, ``class``, ``order``, ``family``,
 ``genus``, ``species``; other columns are ignored. Each data line gets a
-status: ``ok``, ``bad_fields`` (field count differs from the header's),
-``no_rank`` (all seven ranks empty), or ``bad_header`` (the header names no
-identifier column, or names one column twice through aliases).
+status: ``ok``, ``bad_fields`` (field count differs from the header's) or
+``no_rank`` (all seven ranks empty). Where the header names no identifier
+column, or one column twice through aliases, no row has an identifier.
 """
 
 from __future__ import annotations
@@ -73,11 +73,12 @@ def parse_taxonomy_lines(lines: DataFrame) -> DataFrame:
     ranks_empty = F.lit(True)
     for r in RANKS:
         ranks_empty = ranks_empty & F.col(r).isNull()
-    status = (F.when(F.col("bad_header"), F.lit("bad_header"))
-              .when(F.col("bad_count"), F.lit("bad_fields"))
+    status = (F.when(F.col("bad_count"), F.lit("bad_fields"))
               .when(ranks_empty, F.lit("no_rank"))
               .otherwise(F.lit("ok")))
-    values = [F.when(~F.col("bad_count"), F.col(c)).alias(c) for c in PARSED_COLUMNS]
+    # without a single identifier column no row of the file has an identifier
+    values = [F.when(~F.col("bad_count") & (~F.col("bad_header") if c == "ident" else F.lit(True)), F.col(c)).alias(c)
+              for c in PARSED_COLUMNS]
     return picked.select("file_name", "line_no", *values, status.alias("status"))
 
 

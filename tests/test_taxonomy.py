@@ -65,3 +65,12 @@ def test_unusable_files_fail(spark):
     assert not stats["twice.csv"].usable
     with pytest.raises(TaxonomyError, match="sketch.csv"):
         require_usable(lines_df(spark, files))
+
+
+def test_empty_first_field_long_field_and_carriage_returns(spark):
+    long_name = "s" * 100_000
+    files = {"a.csv": ["domain,ident,species", ",A_1.1,s__X", f'd__D,A_2.1,"{long_name}, sp."', "d__D,A_3.1,s__Y\r\r"]}
+    rows = {r.line_no: r for r in parse_taxonomy_lines(lines_df(spark, files)).collect()}
+    assert (rows[2].status, rows[2].domain, rows[2].ident, rows[2].species) == ("ok", None, "A_1.1", "s__X")
+    assert rows[3].species == f"{long_name}, sp."
+    assert rows[4].species == "s__Y\r"
