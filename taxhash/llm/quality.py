@@ -89,8 +89,7 @@ def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, co
     feature carries the bias.
     """
     rng = np.random.default_rng(3)
-    scaled = [ratios[r] for r in rows]
-    scaled = [s / (np.sqrt(s @ s) or 1.0) for s in scaled]
+    scaled = [(s / (np.sqrt(s @ s) or 1.0)).astype(np.float32) for s in (ratios[r] for r in rows)]
     square = np.array([s @ s + 1.0 for s in scaled])
     weights, alpha = np.zeros(len(ratios) + 1), np.zeros(len(rows))
     for _ in range(passes):
@@ -144,7 +143,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, fit_documents:
     # bounded: about twice fit_documents ids
     sample = (texts.join(F.broadcast(known.where(draw < share)), "doc_id").select("doc_id", "label", "text")
               .mapInArrow(scan, "doc_id long, label int, features binary").orderBy("doc_id", "features").collect())
-    rows = [np.frombuffer(r["features"], np.uint16).astype(np.intp) for r in sample]
+    rows = [np.frombuffer(r["features"], np.uint16) for r in sample]
     signs = np.array([1.0 if r["label"] else -1.0 for r in sample])
     if len(np.unique(signs)) < 2:
         return None
