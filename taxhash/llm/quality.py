@@ -127,7 +127,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, fit_documents:
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return None
-    low, high = class_counts(texts.join(known, "doc_id"))
+    # labels grow with the corpus, so they are never broadcast here
+    low, high = class_counts(texts.join(known.hint("merge"), "doc_id"))
     if not low.any() or not high.any():
         return None
     ratios = np.log((high + 1) / (high + 1).sum()) - np.log((low + 1) / (low + 1).sum())
