@@ -29,8 +29,9 @@ SIMILARITY = 0.8
 COORDINATES = 256
 # 24 bands of 5 coordinates: a pair of similarity 0.8 shares one with probability 0.9999.
 BANDS, BAND_WIDTH = 24, 5
-# A group of more members is compared in blocks; each block also gets about
-# ANCHORS members common to all blocks of the group.
+# A group of more members is first compared in blocks; each block also gets about
+# ANCHORS members common to all blocks of the group. What stays apart from the
+# largest class of the group is then compared with all its members.
 BLOCK, ANCHORS = 4096, 32
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -166,66 +167,120 @@ def dealt_in_blocks(members: DataFrame, by: str, size: str) -> DataFrame:
 def candidate_links(distinct: DataFrame, similarity: float) -> DataFrame:
     """(a, b): links between texts that share a band and whose signatures look alike.
 
-    The bound is four standard errors below ``similarity``.
+    The bound is four standard errors below ``similarity``. The texts of a band
+    that more than BLOCK share are all linked, without a look at their signatures.
     """
     bands = distinct.select("rep", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         F.substring("signature", i * BAND_WIDTH + 1, F.lit(BAND_WIDTH)), i))).alias("band", "key")).select("rep", "key")
-    crowds = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowds = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("rep").alias("first")).where("n > 1")
+    shared = bands.join(crowds, "key")
     least = similarity - 4 * sqrt(similarity * (1 - similarity) / COORDINATES)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs_of_groups(batches, ["key", "block"]):
-            rep, key, block = (table.column(n).to_numpy() for n in ("rep", "key", "block"))
+        for table in runs_of_groups(batches, ["key"]):
+            rep, key = (table.column(n).to_numpy() for n in ("rep", "key"))
             made = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES)
             first = np.arange(len(rep))
-            for i, j in bounds(key, block):
+            for i, j in bounds(key):
                 own = made[i:j]
                 first[i:j] = i + groups_of(j - i, lambda m, others, own=own: (own[others] == own[m]).mean(axis=1) >= least)
             pairs = np.unique(np.column_stack((rep[first], rep))[first != np.arange(len(rep))], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return (dealt_in_blocks(bands.join(crowds, "key"), "key", "n").join(distinct.select("rep", "signature"), "rep")
-            .repartition("key", "block").sortWithinPartitions("key", "block", "rep")
-            .select("rep", "key", "block", "signature").mapInArrow(compare, "a long, b long").distinct())
+    compared = (shared.where(F.col("n") <= BLOCK).join(distinct.select("rep", "signature"), "rep")
+                .repartition("key").sortWithinPartitions("key", "rep")
+                .select("rep", "key", "signature").mapInArrow(compare, "a long, b long"))
+    return compared.union(shared.where(F.col("n") > BLOCK).select("first", "rep")).distinct()
+
+
+def alike_texts(texts: pa.ChunkedArray, similarity: float, size: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """``near(i, others)``: which of the other texts have a shingle set like that of text i."""
+    found = [(e, r + first) for first, _, data, offsets in text_slices(texts.combine_chunks())
+             for e, r in [shingles(data, offsets, size)]]
+    _, element = np.unique(np.concatenate([e for e, _ in found]), return_inverse=True)
+    row = np.concatenate([r for _, r in found])
+    row, element = np.divmod(np.unique(row * (len(element) + 1) + element), len(element) + 1)
+    begin, count = np.searchsorted(row, np.arange(len(texts) + 1)), np.bincount(row, minlength=len(texts))
+    held = np.zeros(len(element) + 1, bool)
+
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        own = element[begin[i]:begin[i + 1]]
+        held[own] = True
+        shared = np.diff(np.concatenate(([0], np.cumsum(held[element])))[begin])[others]
+        held[own] = False
+        return shared >= similarity * (count[i] + count[others] - shared) - 1e-9
+
+    return near
+
+
+def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Members (rep, sig, ...) with the text of each."""
+    keys = texts.select(F.col("doc").alias("rep"), "sig", "text")
+    return members.join(keys, ["rep", "sig"])
 
 
 def exact_links(texts: DataFrame, candidates: DataFrame, similarity: float, size: int) -> DataFrame:
-    """(a, b): links that connect all texts of a candidate group whose shingles are similar enough.
+    """(a, b): links that connect the texts of a candidate group whose shingles are similar enough.
 
-    ``candidates``: (rep, sig, component). The shingle sets themselves are compared.
+    ``candidates``: (rep, sig, component, n), n being the size of the group. The
+    shingle sets themselves are compared, within blocks of a group.
     """
-    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    members = dealt_in_blocks(candidates.join(sizes, "component"), "component", "n")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs_of_groups(batches, ["component", "block"]):
             rep, component, block = (table.column(n).to_numpy() for n in ("rep", "component", "block"))
             links = []
             for i, j in bounds(component, block):
-                found = [(e, r + first) for first, _, data, offsets in text_slices(table.column("text").slice(i, j - i).combine_chunks())
-                         for e, r in [shingles(data, offsets, size)]]
-                _, element = np.unique(np.concatenate([e for e, _ in found]), return_inverse=True)
-                row = np.concatenate([r for _, r in found])
-                row, element = np.divmod(np.unique(row * (len(element) + 1) + element), len(element) + 1)
-                begin, count = np.searchsorted(row, np.arange(j - i + 1)), np.bincount(row, minlength=j - i)
-                held = np.zeros(len(element) + 1, bool)
-
-                def near(m: int, others: np.ndarray) -> np.ndarray:
-                    own = element[begin[m]:begin[m + 1]]
-                    held[own] = True
-                    shared = np.diff(np.concatenate(([0], np.cumsum(held[element])))[begin])[others]
-                    held[own] = False
-                    return shared >= similarity * (count[m] + count[others] - shared) - 1e-9
-
-                first = groups_of(j - i, near)
+                first = groups_of(j - i, alike_texts(table.column("text").slice(i, j - i), similarity, size))
                 links += [(rep[i + f], rep[i + m]) for m, f in enumerate(first.tolist()) if f != m]
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in links], pa.int64()), pa.array([x[1] for x in links], pa.int64())], ["a", "b"])
+            yield link_batch(links)
 
-    return (texts.join(members, (texts["doc"] == members["rep"]) & (texts["sig"] == members["sig"]))
+    return (with_text(dealt_in_blocks(candidates, "component", "n"), texts)
             .select("component", "block", "rep", "text").repartition("component", "block")
             .sortWithinPartitions("component", "block", "rep").mapInArrow(compare, "a long, b long").distinct())
 
 
+def links_across_blocks(texts: DataFrame, large: DataFrame, classes: DataFrame, similarity: float, size: int) -> DataFrame:
+    """(a, b): the links that a comparison within blocks leaves out.
+
+    ``large``: the candidates of groups of several blocks; ``classes``: (node,
+    component) by the links known so far. Each text outside the largest class of
+    its group is compared with all texts of the group that are in other classes.
+    """
+    known = large.join(classes.select(F.col("node").alias("rep"), F.col("component").alias("known")), "rep", "left")
+    known = known.withColumn("class", F.coalesce("known", "rep")).drop("known")
+    counts = known.groupBy("component", "class").agg(F.count(F.lit(1)).alias("size"))
+    apart = (counts.groupBy("component").agg(F.max_by("class", F.struct("size", "class")).alias("main"),
+                                             (F.sum("size") - F.max("size")).alias("others")).where("others > 0"))
+    draw = F.xxhash64("rep", "component")
+    rows, columns = F.ceil(F.col("others") / BLOCK).cast("int"), F.ceil(F.col("n") / BLOCK).cast("int")
+    members = known.join(apart, "component")
+    asking = (members.where("class != main").withColumn("row", F.pmod(draw, rows).cast("int"))
+              .withColumn("column", F.explode(F.sequence(F.lit(0), columns - 1))).withColumn("asks", F.lit(True)))
+    asked = (members.withColumn("row", F.explode(F.sequence(F.lit(0), rows - 1)))
+             .withColumn("column", F.pmod(draw, columns).cast("int")).withColumn("asks", F.lit(False)))
+    cell = ["component", "row", "column"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs_of_groups(batches, cell):
+            rep, of, asks = (table.column(n).to_numpy() for n in ("rep", "class", "asks"))
+            links = []
+            for i, j in bounds(*(table.column(n).to_numpy() for n in cell)):
+                near = alike_texts(table.column("text").slice(i, j - i), similarity, size)
+                for m in np.flatnonzero(asks[i:j]):
+                    others = np.flatnonzero(~asks[i:j] & (of[i:j] != of[i + m]))
+                    alike = i + others[near(m, others)]
+                    links += [(rep[i + m], rep[o]) for o in alike[np.unique(of[alike], return_index=True)[1]]]
+            yield link_batch(links)
+
+    return (with_text(asking.unionByName(asked), texts).select(*cell, "rep", "class", "asks", "text")
+            .repartition(*cell).sortWithinPartitions(*cell, "rep").mapInArrow(compare, "a long, b long").distinct())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of the nodes of (a, b)."""
     edges = stored(edges.where("a != b").select(F.lit(0).alias("set"), "a", "b"), "links")
@@ -251,8 +306,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     named = made.where(F.col("doc") != NO_ID)
     distinct = stored(named.groupBy("sig", "signature").agg(F.min("doc").alias("rep")), "distinct")
     coarse = components(candidate_links(distinct.where("signature is not null"), similarity))
-    candidates = distinct.join(coarse, F.col("rep") == F.col("node")).select("rep", "sig", "component")
-    links = exact_links(texts, candidates, similarity, size)
+    sizes = coarse.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    candidates = (distinct.join(coarse, F.col("rep") == F.col("node")).join(sizes, "component")
+                  .select("rep", "sig", "component", "n"))
+    links = stored(exact_links(texts, candidates, similarity, size), "links")
+    large = candidates.where(F.col("n") > BLOCK)
+    if not large.isEmpty():
+        links = links.union(links_across_blocks(texts, large, components(links), similarity, size))
     same_text = (named.select("doc", "sig", "signature").join(distinct.withColumnRenamed("signature", "same"), "sig")
                  .where(F.col("signature").eqNullSafe(F.col("same"))).select("doc", "rep"))
     # one id with several texts ties these texts together

@@ -132,6 +132,31 @@ def test_near_duplicate_classes_equal_exact_similarity(documents, nothing, rows)
     assert neardup.near_duplicate_classes(nothing).count() == 0
 
 
+def test_large_groups_keep_the_links_between_their_blocks(spark, monkeypatch):
+    """Chains of edits of one text: many links join texts of different blocks only."""
+    monkeypatch.setattr(neardup, "BLOCK", 8)
+    monkeypatch.setattr(neardup, "ANCHORS", 1)
+    rng = random.Random(11)
+    start = made_up_text(rng, 120).split()
+    texts = []
+    for _ in range(6):
+        words = list(start)
+        for _ in range(14):
+            at = rng.randrange(len(words) - 6)
+            words[at:at + 5] = made_up_text(rng, 5).split()
+            texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    least = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and least[i] != least[j]:
+                old, new = max(least[i], least[j]), min(least[i], least[j])
+                least = [new if x == old else x for x in least]
+    assert len(set(least)) > 1
+    got = neardup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert dict(got.collect()) == dict(enumerate(least))
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(4)
     elements = rng.integers(0, 1 << 63, (20, 600)).astype(np.uint64)
