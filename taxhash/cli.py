@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import argparse
 
-from taxhash.plans import (approx, datasets, distribution, export, incremental, index, merge,
-                           streams, summary, taxonomy)
+from taxhash.plans import (approx, arrivals, datasets, distribution, export, incremental, index, merge,
+                           run, search, streams, summary, taxonomy)
 from taxhash.session import build_session
 
 JOBS = {
@@ -72,6 +72,13 @@ JOBS = {
     "approx_distinct_hashes_per_source": approx.approx_distinct_hashes_per_source,
     "approx_datasets_per_hash_quantiles": approx.approx_datasets_per_hash_quantiles,
     "approx_lca_summary_sample": approx.approx_lca_summary_sample,
+    "merged_lca_summary_by_source_set": merge.merged_lca_summary_by_source_set,
+    "dataset_containment_search": search.dataset_containment_search,
+    "clade_marker_hashes": search.clade_marker_hashes,
+    "taxonomy_update_impact": search.taxonomy_update_impact,
+    "late_entry_report": arrivals.late_entry_report,
+    "export_command_run": run.export_command_run,
+    "merged_file_plot_data": run.merged_file_plot_data,
     "stream_index_build_sets": streams.stream_index_build_sets,
     "stream_postings_lca_summary": streams.stream_postings_lca_summary,
     "stream_entries_per_hour": streams.stream_entries_per_hour,

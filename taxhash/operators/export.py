@@ -123,13 +123,15 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
 
 
 def hash_buckets(postings: DataFrame, datasets: DataFrame,
-                 keys: tuple[str, ...] = ("source", "dir_id", "hash")) -> DataFrame:
+                 keys: tuple[str, ...] = ("source", "dir_id", "hash"),
+                 more: dict[str, F.Column] | None = None) -> DataFrame:
     """Classification bucket per group of postings, without building lists.
 
     ``datasets`` must carry prefix ids (``dataset_dimension(prefix_ids=True)``)
     and is joined as given: pass it through ``sized_broadcast`` to broadcast.
     Postings may hold repeats: every aggregate is a min or max. Columns:
-    ``keys`` + bucket + depth.
+    ``keys`` + bucket + depth + lca_id (the prefix id of the common ancestor,
+    null without one) + the aggregates of ``more``, by name.
 
     The prefix ids are joined before the shuffle (broadcast) and the
     aggregates are combined map-side in Spark's code-generated hash
@@ -139,9 +141,11 @@ def hash_buckets(postings: DataFrame, datasets: DataFrame,
     from taxhash.functions.lca import lca_depth_from_aggs
     dim = datasets.select("dir_id", "dataset_idx", "lineage", *PREFIX_COLUMNS)
     joined = postings.join(dim, ["dir_id", "dataset_idx"], "left")
-    return (joined.groupBy(*keys).agg(*lca_partial_aggs())
-            .select(*keys, bucket_from_aggs().alias("bucket"),
-                    lca_depth_from_aggs().alias("depth")))
+    more = more or {}
+    ids = F.array(*[F.col(f"mn{d}") for d in range(1, MAX_PREFIX_DEPTH + 1)])
+    return (joined.groupBy(*keys).agg(*lca_partial_aggs(), *[a.alias(name) for name, a in more.items()])
+            .select(*keys, bucket_from_aggs().alias("bucket"), lca_depth_from_aggs().alias("depth"),
+                    F.get(ids, lca_depth_from_aggs() - 1).alias("lca_id"), *more))
 
 
 def posting_buckets(postings: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -92,5 +92,16 @@ def console_report(per_source: DataFrame, sources: DataFrame) -> DataFrame:
                           fixed_decimals(F.col("percent"), 1).alias("percent_text"))
 
 
-__all__ = ["summary_per_source", "summary_combined", "summary_csv_rows", "console_report",
+def full_report(per_source: DataFrame, stamps: DataFrame, sources: DataFrame) -> DataFrame:
+    """The report of every index, then of every (ksize, scaled) that two or more indexes share.
+
+    ``is_combined`` tells the second kind; print by (is_combined, source, position).
+    """
+    groups = (stamps.groupBy("ksize", "scaled").agg(F.countDistinct("source").alias("n")).where("n > 1")
+              .select(combined_label(F.col("ksize"), F.col("scaled")).alias("source")))
+    return (console_report(per_source, sources).withColumn("is_combined", F.lit(False))
+            .unionByName(console_report(summary_combined(per_source, stamps), groups).withColumn("is_combined", F.lit(True))))
+
+
+__all__ = ["full_report", "summary_per_source", "summary_combined", "summary_csv_rows", "console_report",
            "rank_ordinal", "SUMMARY_COLUMNS", "CSV_ORDER", "RANKS", "NO_LCA", "UNCLASSIFIED"]

@@ -39,20 +39,22 @@ def dir_validation(tables: IndexTables, with_posting_counts: bool = True) -> Dat
                       problem.alias("problem"), problem.isNull().alias("ok"))
 
 
-def require_valid_indexes(tables: IndexTables, dir_ids: list[int] | None = None) -> None:
+def require_valid_indexes(tables: IndexTables, paths: list[str] | None = None) -> None:
     """Raise ``IndexValidationError`` with path and problem of every bad index.
 
-    ``dir_ids``: the directories given to the export; by default every
+    ``paths``: the directories given to the export; by default every
     directory that is an index (has a current file).
     """
     checks = dir_validation(tables, with_posting_counts=False)
-    if dir_ids is None:
+    if paths is None:
         checks = checks.where(F.col("problem").isNull() | (F.col("problem") != "not_an_index"))
     else:
-        checks = checks.where(F.col("dir_id").isin(list(dir_ids)))
+        checks = checks.where(F.col("path").isin(list(paths)))
+        unknown = set(paths) - {r.path for r in checks.select("path").collect()}
+        if unknown:
+            raise IndexValidationError(f"unknown index directories: {', '.join(sorted(unknown))}")
     bad = checks.where(~F.col("ok")).select("path", "problem").orderBy("path").collect()
     if bad:
-        detail = "; ".join(f"{r.path}: {r.problem}" for r in bad)
+        text = {"no_manifest_records": "no_manifest_records (No records in manifest)"}
+        detail = "; ".join(f"{r.path}: {text.get(r.problem, r.problem)}" for r in bad)
         raise IndexValidationError(f"invalid index directories: {detail}")
-    if dir_ids is not None and len(set(dir_ids)) != checks.count():
-        raise IndexValidationError(f"unknown index directories among {sorted(set(dir_ids))}")

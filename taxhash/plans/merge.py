@@ -59,7 +59,25 @@ def merged_lca_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("ksize", "lca_rank", "count", percent_of(F.col("count"), total).alias("percent"))
 
 
-__all__ = ["merge_duplicated_hashes", "duplicate_hash_keys", "merge_counts",
+def merged_lca_summary_by_source_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``merged_lca_summary`` split by the set of indexes that hold a hash.
+
+    ``percent`` is the share within the set of indexes, ``rank_percent`` the
+    share of the set in all hashes of that bucket and ksize.
+    """
+    inputs = export_inputs(spark, data_dir)
+    stamps = F.broadcast(inputs.stamps.select("dir_id", "ksize"))  # one row per index
+    sources = F.array_join(F.array_sort(F.collect_set("source")), ";")
+    keys = hash_buckets(inputs.raw_postings.join(stamps, "dir_id", "left"), inputs.datasets_with_ids,
+                        keys=("hash", "ksize"), more={"sources": sources})
+    counts = keys.groupBy("ksize", "sources", F.col("bucket").alias("lca_rank")).agg(F.count(F.lit(1)).alias("count"))
+    of_set = F.sum("count").over(Window.partitionBy("ksize", "sources"))
+    of_rank = F.sum("count").over(Window.partitionBy("ksize", "lca_rank"))
+    return counts.select("ksize", "sources", "lca_rank", "count", percent_of(F.col("count"), of_set).alias("percent"),
+                         percent_of(F.col("count"), of_rank).alias("rank_percent"))
+
+
+__all__ = ["merged_lca_summary_by_source_set", "merge_duplicated_hashes", "duplicate_hash_keys", "merge_counts",
            "merge_source_combinations", "merged_lca_summary", "NO_LCA", "bucket_from_aggs"]
 
 
@@ -114,8 +132,9 @@ SELECT ksize, source, count(*) AS hashes,
        sum(CASE WHEN coalesce(len(taxonomy_list), 0) > 0 THEN 1 ELSE 0 END)::BIGINT AS classified
 FROM merged GROUP BY ksize, source"""
 
-MERGED_LCA_SUMMARY_SQL = _EX + f"""
-, kl AS (SELECT hash, ksize, flatten(list(taxonomy_list)) AS tl FROM export GROUP BY hash, ksize),
+CTE_MERGED_BUCKETS = f"""
+, kl AS (SELECT hash, ksize, flatten(list(taxonomy_list)) AS tl,
+              array_to_string(list_sort(list(DISTINCT source)), ';') AS sources FROM export GROUP BY hash, ksize),
 kp AS (SELECT hash, ksize, d, array_to_string(parts[1:d], ';') AS prefix
        FROM (SELECT hash, ksize, parts, unnest(range(1, len(parts) + 1)) AS d
              FROM (SELECT hash, ksize, string_split(l, ';') AS parts FROM kl, unnest(tl) AS t(l)))),
@@ -123,9 +142,18 @@ kd AS (SELECT p.hash, p.ksize, max(p.d) AS depth
        FROM (SELECT hash, ksize, d, count(*) AS n, count(DISTINCT prefix) AS k FROM kp GROUP BY hash, ksize, d) p
        JOIN kl c ON c.hash = p.hash AND c.ksize = p.ksize
        WHERE p.n = len(c.tl) AND p.k = 1 GROUP BY p.hash, p.ksize),
-kb AS (SELECT c.ksize, CASE WHEN len(c.tl) = 0 THEN 'unclassified'
+kb AS (SELECT c.ksize, c.sources, CASE WHEN len(c.tl) = 0 THEN 'unclassified'
                             ELSE coalesce(CASE WHEN d.depth BETWEEN 1 AND 7 THEN {RANK_LIST}[d.depth] END, 'no_lca')
                        END AS lca_rank
        FROM kl c LEFT JOIN kd d ON c.hash = d.hash AND c.ksize = d.ksize)
+"""
+
+MERGED_LCA_SUMMARY_SQL = _EX + CTE_MERGED_BUCKETS + """
 SELECT ksize, lca_rank, count(*) AS "count", count(*) / sum(count(*)) OVER (PARTITION BY ksize) * 100 AS percent
 FROM kb GROUP BY ksize, lca_rank"""
+
+MERGED_LCA_SUMMARY_BY_SOURCE_SET_SQL = _EX + CTE_MERGED_BUCKETS + """
+SELECT ksize, sources, lca_rank, count(*) AS "count",
+       count(*) / sum(count(*)) OVER (PARTITION BY ksize, sources) * 100 AS percent,
+       count(*) / sum(count(*)) OVER (PARTITION BY ksize, lca_rank) * 100 AS rank_percent
+FROM kb GROUP BY ksize, sources, lca_rank"""

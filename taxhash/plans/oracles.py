@@ -6,7 +6,8 @@ describe. Approximate jobs, the component labelling and the streaming
 restart behaviour have no entry here and are tested in other ways.
 """
 
-from taxhash.plans import datasets, distribution, export, index, merge, summary, taxonomy
+from taxhash.plans import (arrivals, datasets, distribution, export, index, merge, search, summary,
+                           taxonomy)
 
 ORACLE_SQL: dict[str, str] = {
     "index_scan_decode": index.INDEX_SCAN_DECODE_SQL,
@@ -63,6 +64,11 @@ ORACLE_SQL: dict[str, str] = {
     "dataset_pair_overlap": datasets.DATASET_PAIR_OVERLAP_SQL,
     "daily_datasets_added": datasets.DAILY_DATASETS_ADDED_SQL,
     "lca_summary_by_dataset": datasets.LCA_SUMMARY_BY_DATASET_SQL,
+    "merged_lca_summary_by_source_set": merge.MERGED_LCA_SUMMARY_BY_SOURCE_SET_SQL,
+    "dataset_containment_search": search.DATASET_CONTAINMENT_SEARCH_SQL,
+    "clade_marker_hashes": search.CLADE_MARKER_HASHES_SQL,
+    "taxonomy_update_impact": search.TAXONOMY_UPDATE_IMPACT_SQL,
+    "late_entry_report": arrivals.LATE_ENTRY_REPORT_SQL,
     "stream_index_build_sets": index.INDEX_BUILD_DATASET_SETS_SQL,
     "stream_postings_lca_summary": summary.LCA_SUMMARY_PER_SOURCE_SQL,
     "stream_entries_per_hour": datasets.STREAM_ENTRIES_PER_HOUR_SQL,

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_NAMES = ("index_dirs", "index_manifest", "index_postings",
-               "taxonomy_lines", "lca_report_lines")
+               "taxonomy_lines", "lca_report_lines", "index_arrivals")
 
 
 @dataclass
@@ -39,6 +40,10 @@ class IndexTables:
     def index_postings(self) -> DataFrame:
         return self._read("index_postings")
 
+    @cached_property
+    def index_arrivals(self) -> DataFrame:
+        return self._read("index_arrivals")
+
     @cached_property
     def taxonomy_lines(self) -> DataFrame:
         return self._read("taxonomy_lines")
@@ -49,8 +54,15 @@ class IndexTables:
 
     def with_taxonomy_lines(self, lines: DataFrame) -> "IndexTables":
         """A copy whose taxonomy comes from ``lines`` (file_name, line_no, line)."""
+        return self._with("taxonomy_lines", lines.select("file_name", "line_no", "line"))
+
+    def with_indexes(self, paths: list[str]) -> "IndexTables":
+        """A copy that knows only the index directories at ``paths``."""
+        return self._with("index_dirs", self.index_dirs.where(F.col("path").isin(list(paths))))
+
+    def _with(self, name: str, table: DataFrame) -> "IndexTables":
         other = IndexTables(self.spark, self.folder)
-        other.__dict__["taxonomy_lines"] = lines.select("file_name", "line_no", "line")
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k in TABLE_NAMES} | {name: table})
         return other
 
     def postings_path(self) -> str:

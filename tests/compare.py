@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("index_dirs", "index_manifest", "index_postings", "taxonomy_lines", "lca_report_lines")
+TABLES = ("index_dirs", "index_manifest", "index_postings", "taxonomy_lines", "lca_report_lines", "index_arrivals")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from taxhash.plans import index, streams
+from taxhash.operators.validation import IndexValidationError
+from taxhash.plans import distribution, index, run, streams, summary
 from taxhash.plans.run import taxonomy_in_order
 from taxhash.sources.files import read_export_tables
 from taxhash.sources.taxonomy import TaxonomyError, taxonomy_map
@@ -40,3 +41,34 @@ def test_postings_in_many_files_and_an_index_without_postings(spark, data_root,
         sets = streams.stream_index_build_sets(spark, str(tmp_path))
         assert not sets.select("source", "hash").exceptAll(index.index_build_dataset_sets(spark, str(tmp_path)).select("source", "hash")).count()
         assert sets.count() == index.index_build_dataset_sets(spark, str(tmp_path)).count()
+
+
+def test_export_of_chosen_indexes(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    dirs = spark.read.parquet(f"{source}/index_dirs.parquet")
+    good = [r.path for r in dirs.where("has_current").orderBy("path").limit(1).collect()]
+    other = [r.path for r in dirs.where("not has_current").limit(1).collect()]
+    for wrong, problem in ((other, "not_an_index"), (["/no/such"], "unknown")):
+        if wrong:
+            with pytest.raises(IndexValidationError, match=problem):
+                run.export_indexes(spark, source, f"{tmp_path}/wrong", indexes=[*good, *wrong])
+    assert not (tmp_path / "wrong").exists()
+    done = run.export_indexes(spark, source, f"{tmp_path}/out", indexes=good, show_report=False)
+    assert [r.source for r in spark.read.parquet(done.table).select("source").distinct().collect()] == [good[0].split("/")[-1]]
+
+
+def test_report_of_a_whole_export(spark, data_root):
+    """Totals do not depend on the order of the taxonomy files; combined blocks add up their indexes."""
+    source = f"{data_root}/sf0.001"
+    got = {(r.source, r.label): r["count"] for r in run.export_command_run(spark, source).collect()}
+    totals = {s: n for (s, label), n in got.items() if label == "total"}
+    for r in summary.lca_summary_combined(spark, source).groupBy("source").agg(F.sum("count").alias("n")).collect():
+        assert totals.pop(r.source) == r.n
+    assert totals == {r.source: r["count"] for r in summary.lca_console_report(spark, source).where("label = 'total'").collect()}
+
+
+def test_plot_data_through_files_equals_the_direct_way(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    direct = distribution.merged_rank_distribution(spark, source).where("lca_rank = 'species'").collect()
+    got = {r.ksize: r.species for r in run.merged_file_plot_data(spark, source).collect()}
+    assert got and {k: v for k, v in got.items() if v} == pytest.approx({str(r.ksize): r.percent for r in direct})
