@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from taxhash.operators.export import EXPORT_COLUMNS
@@ -11,29 +13,45 @@ from taxhash.operators.summary import CSV_ORDER
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
 
 
+def write_whole(writer: DataFrameWriter, kind: str, path: str) -> None:
+    """Write to a new folder beside ``path`` and rename it to ``path`` when it is complete.
+
+    A write that stops leaves nothing at ``path``, so the same call can be made
+    again. Raises ``FileExistsError`` when ``path`` exists.
+    """
+    jvm = writer._spark.sparkContext._jvm
+    final, partial = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path.rstrip('/')}.{uuid.uuid4().hex}.partial"))
+    files = final.getFileSystem(writer._spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(final):
+        raise FileExistsError(path)
+    writer.format(kind).save(partial.toString())
+    if files.exists(final) or not files.rename(partial, final):
+        raise FileExistsError(path)
+
+
 def export_frame(df: DataFrame) -> DataFrame:
     """Exactly the 8 export columns, taxonomy_list never null."""
     return df.withColumn("taxonomy_list", F.coalesce("taxonomy_list", F.array().cast("array<string>"))) \
         .select(*EXPORT_COLUMNS)
 
 
-def write_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_export(df: DataFrame, path: str) -> None:
     """Write the export table as zstd Parquet (a directory of part files)."""
-    export_frame(df).write.mode(mode).options(**PARQUET_OPTIONS).parquet(path)
+    write_whole(export_frame(df).write.options(**PARQUET_OPTIONS), "parquet", path)
 
 
-def write_merged(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_merged(df: DataFrame, path: str) -> None:
     """Write merged rows like an export; an empty taxonomy_list stays null."""
-    df.select(*EXPORT_COLUMNS).write.mode(mode).options(**PARQUET_OPTIONS).parquet(path)
+    write_whole(df.select(*EXPORT_COLUMNS).write.options(**PARQUET_OPTIONS), "parquet", path)
 
 
-def write_summary_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_summary_csv(rows: DataFrame, path: str) -> None:
     """One CSV file with header: source,ksize,scaled,lca_rank,count,percent.
 
     ``rows`` come from ``summary_csv_rows``; the file is ordered by
     (ksize, scaled) blocks, all per-index rows before the combined ones. The summary
     has a handful of rows per index, so one output task is enough.
     """
-    (rows.repartition(1).sortWithinPartitions(*CSV_ORDER)
-     .select("source", "ksize", "scaled", "lca_rank", "count", F.col("percent_text").alias("percent"))
-     .write.mode(mode).option("header", True).csv(path))
+    ordered = (rows.repartition(1).sortWithinPartitions(*CSV_ORDER)
+               .select("source", "ksize", "scaled", "lca_rank", "count", F.col("percent_text").alias("percent")))
+    write_whole(ordered.write.option("header", True), "csv", path)
