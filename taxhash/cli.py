@@ -1,13 +1,17 @@
-"""Command line: run one job of the catalog over a data folder.
+"""Command line: export indexes, merge and chart exported tables, or run one job.
 
-    python -m taxhash.cli JOB DATA_DIR [--out PATH] [--master local[*]]
+    python -m taxhash.cli export DATA_DIR TABLE [--index PATH]... [--taxonomy FILE]... [--summary PATH]
+    python -m taxhash.cli merge TABLE MERGED
+    python -m taxhash.cli distribution FILE... [--out PATH]
+    python -m taxhash.cli JOB DATA_DIR [--out PATH]
 
-Prints the rows, or writes them as Parquet to ``--out``.
+Rows are printed, or written as Parquet to ``--out``.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 
 from taxhash.plans import (approx, arrivals, datasets, distribution, export, incremental, index, merge,
                            run, search, streams, summary, taxonomy)
@@ -76,6 +80,7 @@ JOBS = {
     "dataset_containment_search": search.dataset_containment_search,
     "clade_marker_hashes": search.clade_marker_hashes,
     "taxonomy_update_impact": search.taxonomy_update_impact,
+    "unmatched_dataset_lineage": search.unmatched_dataset_lineage,
     "late_entry_report": arrivals.late_entry_report,
     "export_command_run": run.export_command_run,
     "merged_file_plot_data": run.merged_file_plot_data,
@@ -86,14 +91,39 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", default="local[*]")
+    rows = argparse.ArgumentParser(add_help=False, parents=[session])
+    rows.add_argument("--out", help="write the rows there as Parquet instead of printing them")
+
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir")
-    parser.add_argument("--out")
-    parser.add_argument("--master", default="local[*]")
+    commands = parser.add_subparsers(required=True)
+    export_ = commands.add_parser("export", parents=[session], help="export indexes and print the report")
+    export_.add_argument("data_dir")
+    export_.add_argument("table", help="where to write the exported table")
+    export_.add_argument("--index", action="append", metavar="PATH", help="an index directory to export; all by default")
+    export_.add_argument("--taxonomy", action="append", metavar="FILE", help="a taxonomy CSV file; later ones override earlier ones")
+    export_.add_argument("--summary", metavar="PATH", help="where to write the LCA summary as CSV")
+    export_.set_defaults(run=lambda spark, a: run.export_indexes(
+        spark, a.data_dir, a.table, a.summary, taxonomy_files=a.taxonomy, indexes=a.index) and None)
+    merge_ = commands.add_parser("merge", parents=[session], help="merge the hashes that indexes of an exported table share")
+    merge_.add_argument("table")
+    merge_.add_argument("merged", help="where to write the merged table")
+    merge_.set_defaults(run=lambda spark, a: run.merge_export_file(spark, a.table, a.merged) and None)
+    ranks = commands.add_parser("distribution", parents=[rows], help="percent of hashes per LCA rank")
+    ranks.add_argument("files", nargs="+", help="exported .parquet tables, or .csv summaries")
+    ranks.set_defaults(run=lambda spark, a: run.rank_distribution_from_files(spark, a.files))
+    for name, job in JOBS.items():
+        one = commands.add_parser(name, parents=[rows])
+        one.add_argument("data_dir")
+        one.set_defaults(run=lambda spark, a, job=job: job(spark, a.data_dir))
+
     args = parser.parse_args(argv)
-    spark = build_session(args.master)
-    df = JOBS[args.job](spark, args.data_dir)
+    logging.basicConfig()
+    logging.getLogger("taxhash").setLevel(logging.INFO)
+    df = args.run(build_session(args.master), args)
+    if df is None:
+        return
     if args.out:
         df.write.parquet(args.out)
     else:

@@ -104,7 +104,7 @@ class ExportInputs:
     @cached_property
     def datasets_with_ids_fit(self) -> bool:
         """Whether the dimension with prefix ids is small enough to broadcast."""
-        return fits_broadcast(self._dimension_with_ids)
+        return fits_broadcast(self._dimension_with_ids.drop("display_name", "accession"))  # no job joins these
 
     @cached_property
     def datasets_with_ids(self) -> DataFrame:

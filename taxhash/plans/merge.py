@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from taxhash.functions.ranks import NO_LCA, UNCLASSIFIED
 from taxhash.functions.lca import bucket_from_aggs
 from taxhash.operators.export import hash_buckets
-from taxhash.operators.merge import (duplicate_keys, merge_counts as count_merge,
-                                     merge_duplicates, source_combinations)
+from taxhash.operators.merge import duplicate_keys, merge_counts as count_merge, merge_duplicates
 from taxhash.operators.summary import percent_of
-from taxhash.plans.context import export_inputs
+from taxhash.plans.context import ExportInputs, export_inputs
 from taxhash.plans.export import export_rows
 from pyspark.sql import Window
 from taxhash.plans.sql_fragments import CTE_EXPORT, CTE_INDEX, CTE_TAXONOMY, RANK_LIST, with_ctes
@@ -21,6 +20,20 @@ def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_duplicates(export_rows(export_inputs(spark, data_dir)))
 
 
+def exported_keys(inputs: ExportInputs) -> DataFrame:
+    """(source, hash, ksize, scaled) of every export row; names and lineages are never read."""
+    stamps = F.broadcast(inputs.stamps.select("dir_id", "ksize", "scaled"))  # one row per index
+    return inputs.raw_postings.select("source", "dir_id", "hash").distinct().join(stamps, "dir_id", "left")
+
+
+def merged_buckets(inputs: ExportInputs) -> DataFrame:
+    """(hash, ksize, bucket, sources) of every merged hash, sources being the text that names its indexes."""
+    stamps = F.broadcast(inputs.stamps.select("dir_id", "ksize"))  # one row per index
+    sources = F.array_join(F.array_sort(F.collect_set("source")), ";")
+    return hash_buckets(inputs.raw_postings.join(stamps, "dir_id", "left"), inputs.datasets_with_ids,
+                        keys=("hash", "ksize"), more={"sources": sources})
+
+
 def merge_duplicated_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (hash, ksize) over all indexes, LCA recomputed for merged keys."""
     return merged_rows(spark, data_dir)
@@ -28,17 +41,18 @@ def merge_duplicated_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """(hash, ksize) keys exported from two or more indexes."""
-    return duplicate_keys(export_rows(export_inputs(spark, data_dir)))
+    return duplicate_keys(exported_keys(export_inputs(spark, data_dir, with_taxonomy=False)))
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ksize: rows a merge keeps, rows it collapses and the keys they form."""
-    return count_merge(export_rows(export_inputs(spark, data_dir)))
+    return count_merge(exported_keys(export_inputs(spark, data_dir, with_taxonomy=False)))
 
 
 def merge_source_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged hashes per combination of indexes they occur in."""
-    return source_combinations(merged_rows(spark, data_dir))
+    return (merged_buckets(export_inputs(spark, data_dir)).groupBy("ksize", F.col("sources").alias("source"))
+            .agg(F.count(F.lit(1)).alias("hashes"), F.count_if(F.col("bucket") != UNCLASSIFIED).alias("classified")))
 
 
 def merged_lca_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +79,7 @@ def merged_lca_summary_by_source_set(spark: SparkSession, data_dir: str) -> Data
     ``percent`` is the share within the set of indexes, ``rank_percent`` the
     share of the set in all hashes of that bucket and ksize.
     """
-    inputs = export_inputs(spark, data_dir)
-    stamps = F.broadcast(inputs.stamps.select("dir_id", "ksize"))  # one row per index
-    sources = F.array_join(F.array_sort(F.collect_set("source")), ";")
-    keys = hash_buckets(inputs.raw_postings.join(stamps, "dir_id", "left"), inputs.datasets_with_ids,
-                        keys=("hash", "ksize"), more={"sources": sources})
-    counts = keys.groupBy("ksize", "sources", F.col("bucket").alias("lca_rank")).agg(F.count(F.lit(1)).alias("count"))
+    counts = merged_buckets(export_inputs(spark, data_dir)).groupBy("ksize", "sources", F.col("bucket").alias("lca_rank")).agg(F.count(F.lit(1)).alias("count"))
     of_set = F.sum("count").over(Window.partitionBy("ksize", "sources"))
     of_rank = F.sum("count").over(Window.partitionBy("ksize", "lca_rank"))
     return counts.select("ksize", "sources", "lca_rank", "count", percent_of(F.col("count"), of_set).alias("percent"),

@@ -68,6 +68,7 @@ ORACLE_SQL: dict[str, str] = {
     "dataset_containment_search": search.DATASET_CONTAINMENT_SEARCH_SQL,
     "clade_marker_hashes": search.CLADE_MARKER_HASHES_SQL,
     "taxonomy_update_impact": search.TAXONOMY_UPDATE_IMPACT_SQL,
+    "unmatched_dataset_lineage": search.UNMATCHED_DATASET_LINEAGE_SQL,
     "late_entry_report": arrivals.LATE_ENTRY_REPORT_SQL,
     "stream_index_build_sets": index.INDEX_BUILD_DATASET_SETS_SQL,
     "stream_postings_lca_summary": summary.LCA_SUMMARY_PER_SOURCE_SQL,

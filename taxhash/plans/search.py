@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxhash.functions.lca import prefix_texts, rank_name
-from taxhash.operators.export import hash_buckets
+from taxhash.operators.export import PREFIX_COLUMNS, dataset_dimension, hash_buckets
 from taxhash.plans.context import ExportInputs, export_inputs
 from taxhash.plans.datasets import backed_postings
-from taxhash.plans.sql_fragments import CTE_EXPORT, CTE_INDEX, CTE_TAXONOMY, with_ctes
+from taxhash.plans.merge import CTE_MERGED_BUCKETS
+from taxhash.plans.sql_fragments import CTE_EXPORT, CTE_INDEX, CTE_TAXONOMY, RANK_LIST, with_ctes
 from taxhash.sources.index import manifest_records, stamp_pairs
 from taxhash.sources.tables import load_tables
 
@@ -86,7 +87,56 @@ def taxonomy_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("hashes"), F.count_if(changed).alias("lineage_changed")))
 
 
+def unmatched_dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lineage for each dataset without taxonomy, from the common ancestors of its hashes.
+
+    Every hash votes for each prefix of the common ancestor of its classified
+    holders, in all indexes of the ksize. The deepest prefix with more than half
+    of the votes is the lineage; at most one can have that many at each depth.
+    """
+    inputs = export_inputs(spark, data_dir)
+    stamps = F.broadcast(inputs.stamps.select("dir_id", "ksize"))  # one row per index
+    posts = inputs.postings.join(stamps, "dir_id")
+    ancestors = (hash_buckets(posts, inputs.datasets_with_ids, keys=("hash", "ksize"),
+                              more={"ids": F.array(*[F.min(p) for p in PREFIX_COLUMNS])})
+                 .where("depth > 0").select("hash", "ksize", F.slice("ids", F.lit(1), F.col("depth")).alias("ids")))
+    dataset = ["dir_id", "dataset_idx"]
+    own = posts.join(inputs.datasets.where("lineage is null").select(*dataset), dataset)
+    # depth 0 counts the hashes themselves
+    prefixes = F.concat(F.array(F.lit(0).cast("bigint")), F.coalesce("ids", F.array().cast("array<bigint>")))
+    votes = (own.join(ancestors, ["hash", "ksize"], "left").select(*dataset, F.posexplode(prefixes).alias("depth", "id"))
+             .groupBy(*dataset, "depth", "id").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("informative", F.coalesce(F.sum(F.when(F.col("depth") == 1, F.col("n"))).over(Window.partitionBy(*dataset)), F.lit(0))))
+    most = (F.col("depth") > 0) & (F.col("n") * 2 > F.col("informative"))
+    found = (votes.groupBy(*dataset, "informative")
+             .agg(F.max(F.when(F.col("depth") == 0, F.col("n"))).alias("hashes"), F.max(F.when(most, F.struct("depth", "id", "n"))).alias("best"))
+             .select(*dataset, "informative", "hashes", "best.*"))
+    dimension = dataset_dimension(inputs.manifest, inputs.taxonomy)
+    names = (dimension.where("lineage is not null").select(F.explode(prefix_texts(F.col("lineage"))).alias("p"))
+             .select("p.depth", F.xxhash64("p.prefix").alias("id"), F.col("p.prefix").alias("suggested")).distinct())
+    return (dimension.where("lineage is null").join(found, dataset, "left").join(names, ["depth", "id"], "left")
+            .select("source", "dataset_idx", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("hashes", "informative")],
+                    F.col("suggested").alias("lineage"), rank_name(F.col("depth")).alias("lca_rank"),
+                    F.coalesce("n", F.lit(0)).cast("bigint").alias("support")))
+
+
 # ---------------------------------------------------------------- reference SQL
+UNMATCHED_DATASET_LINEAGE_SQL = with_ctes(CTE_INDEX, CTE_TAXONOMY, CTE_EXPORT) + CTE_MERGED_BUCKETS + f"""
+, lca AS (SELECT DISTINCT kp.hash, kp.ksize, kp.d AS level, kp.prefix
+          FROM kp JOIN kd ON kp.hash = kd.hash AND kp.ksize = kd.ksize AND kp.d <= kd.depth),
+own AS (SELECT m.source, m.dataset_idx, p.hash, s.ksize
+        FROM dim m JOIN decoded p USING (dir_id, dataset_idx) JOIN stamp s USING (dir_id) WHERE m.lineage IS NULL),
+sizes AS (SELECT source, dataset_idx, count(*) AS hashes FROM own GROUP BY ALL),
+votes AS (SELECT source, dataset_idx, level, prefix, count(*) AS n FROM own JOIN lca USING (hash, ksize) GROUP BY ALL),
+told AS (SELECT source, dataset_idx, sum(n) AS informative FROM votes WHERE level = 1 GROUP BY ALL),
+best AS (SELECT source, dataset_idx, max(level) AS deepest, arg_max(prefix, level) AS suggested, arg_max(n, level) AS support
+         FROM votes JOIN told USING (source, dataset_idx) WHERE 2 * n > informative GROUP BY ALL)
+SELECT m.source, m.dataset_idx, coalesce(hashes, 0) AS hashes, coalesce(informative, 0)::BIGINT AS informative,
+       suggested AS lineage, CASE WHEN deepest BETWEEN 1 AND 7 THEN {RANK_LIST}[deepest] END AS lca_rank,
+       coalesce(support, 0) AS support
+FROM dim m LEFT JOIN sizes USING (source, dataset_idx) LEFT JOIN told USING (source, dataset_idx)
+LEFT JOIN best USING (source, dataset_idx) WHERE m.lineage IS NULL"""
+
 DATASET_CONTAINMENT_SEARCH_SQL = with_ctes(CTE_INDEX) + """
 , p AS (SELECT d.source, d.dataset_idx, d.hash, s.ksize, m.display_name FROM decoded d
         JOIN manifest m USING (dir_id, dataset_idx) JOIN stamp s USING (dir_id)),
