@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxhash.llm.benchmarks import drop_contaminated
-from taxhash.llm.bpe import decode_documents, encode_documents
+from taxhash.llm.bpe import encode_and_decode
 from taxhash.llm.neardup import keep_one_of_each_class
 from taxhash.llm.quality import keep_good_documents
 from taxhash.llm.queries import quality_model, surrogate_key, table, tokenizer_ranks
@@ -50,8 +50,7 @@ def replace_private_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids, lossless): ids as little-endian unsigned 32-bit
     integers; ``lossless`` tells that they decode to the text."""
-    ranks = tokenizer_ranks()
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
+    return encode_and_decode(docs, tokenizer_ranks()).select(
         "doc_id", "n_tokens", "ids", (F.crc32("decoded") == F.col("checksum")).alias("lossless"))
 
 

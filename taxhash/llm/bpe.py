@@ -28,6 +28,7 @@ REMEMBERED_WORDS = 400_000
 CHARS_AT_ONCE = 2_000_000
 
 ENCODED = T.StructType().add("doc_id", "long").add("n_tokens", "long").add("ids", "binary").add("checksum", "long")
+DECODED = T.StructType([*ENCODED, T.StructField("decoded", T.BinaryType())])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -122,6 +123,39 @@ class MergeReplay:
         return places
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern: str) -> Iterator[pa.RecordBatch]:
+    """Encode batches of (doc_id, text, checksum); each batch leaves in parts of about CHARS_AT_ONCE."""
+    replay, split, known = MergeReplay(ranks), regex.compile(pattern).findall, {}
+    for batch in batches:
+        texts, row = batch.column("text"), 0
+        chars = np.cumsum(np.nan_to_num(pc.utf8_length(texts).to_numpy(zero_copy_only=False)))
+        while row < len(texts):
+            end = max(row + 1, int(np.searchsorted(chars, (chars[row - 1] if row else 0) + CHARS_AT_ONCE, "right")))
+            part = batch.slice(row, end - row)
+            parts = [split(t or "") for t in part.column("text").to_pylist()]
+            if len(known) > REMEMBERED_WORDS:
+                known = {}
+            new = list({w for words in parts for w in words if w not in known})
+            known.update(zip(new, replay.encode([w.encode() for w in new]), strict=True))
+            ids = [b"".join([known[w] for w in words]) for words in parts]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), part.column("checksum")],
+                ENCODED.names)
+            row = end
+
+
+def decoded_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    token = {rank: t for t, rank in ranks.items()}.__getitem__
+    for batch in batches:
+        decoded = [b"".join(map(token, np.frombuffer(i.as_buffer(), "<u4").tolist())) for i in batch.column("ids")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], DECODED.names)
+
+
+def _with_checksum(documents: DataFrame) -> DataFrame:
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.crc32(text.cast("binary")).alias("checksum"))
+
+
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """(doc_id, n_tokens, ids, checksum) of every document.
 
@@ -131,37 +165,17 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], pattern: str
     Every row is encoded, repeated ones too. Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay, split, known = MergeReplay(shared.value), regex.compile(pattern).findall, {}
-        for batch in batches:
-            ids, texts, row = [], batch.column("text"), 0
-            chars = np.cumsum(np.nan_to_num(pc.utf8_length(texts).to_numpy(zero_copy_only=False)))
-            while row < len(texts):
-                end = max(row + 1, int(np.searchsorted(chars, (chars[row - 1] if row else 0) + CHARS_AT_ONCE, "right")))
-                parts = [split(t or "") for t in texts.slice(row, end - row).to_pylist()]
-                if len(known) > REMEMBERED_WORDS:
-                    known = {}
-                new = list({w for words in parts for w in words if w not in known})
-                known.update(zip(new, replay.encode([w.encode() for w in new]), strict=True))
-                ids += [b"".join([known[w] for w in words]) for words in parts]
-                row = end
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), batch.column("checksum")],
-                ENCODED.names)
-
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.crc32(text.cast("binary")).alias("checksum")).mapInArrow(scan, ENCODED)
+    return _with_checksum(documents).mapInArrow(lambda batches: encoded_batches(batches, shared.value, pattern), ENCODED)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stands for, to the encoded documents."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    return encoded.select(*ENCODED.names).mapInArrow(lambda batches: decoded_batches(batches, shared.value), DECODED)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: t for t, rank in shared.value.items()}.__getitem__
-        for batch in batches:
-            decoded = [b"".join(map(token, np.frombuffer(i.as_buffer(), "<u4").tolist())) for i in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*ENCODED.names, "decoded"])
 
-    return encoded.select(*ENCODED.names).mapInArrow(scan, T.StructType([*ENCODED, T.StructField("decoded", T.BinaryType())]))
+def encode_and_decode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode_documents`` and ``decode_documents`` in one pass, with one Python process per task."""
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    return _with_checksum(documents).mapInArrow(
+        lambda batches: decoded_batches(encoded_batches(batches, shared.value, pattern), shared.value), DECODED)

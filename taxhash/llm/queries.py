@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxhash.llm.benchmarks import find_contamination
-from taxhash.llm.bpe import decode_documents, encode_documents, read_ranks
+from taxhash.llm.bpe import encode_and_decode, read_ranks
 from taxhash.llm.fingerprints import compare_with_edits
 from taxhash.llm.language import predict_language, train_language_model
 from taxhash.llm.neardup import near_duplicate_classes
@@ -58,8 +58,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and checksums of the ids and the decoded bytes of every document."""
-    ranks = tokenizer_ranks()
-    return decode_documents(encode_documents(table(spark, data_dir, "documents"), ranks), ranks).select(
+    return encode_and_decode(table(spark, data_dir, "documents"), tokenizer_ranks()).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -58,6 +58,9 @@ EMAIL = re.compile(PATTERNS["email"])
 LETTERED_SECRET = re.compile(PATTERNS["secret"])
 NAME = re.compile(rf"(?:(?:{'|'.join(KIND_OF_GIVEN)})(?: {_FAMILY})+|(?:{TITLES})\.? {_FAMILY})(?!\w)")
 
+# Documents whose texts a task holds as Python strings at once.
+ROWS_AT_ONCE = 500
+
 Span = tuple[int, int, str, str]    # start, end, kind, canonical value
 
 
@@ -241,7 +244,7 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
                          & (F.xxhash64("text") == F.col("sig")), "left").select("row", "text", "moved")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             texts, counts = [], []
             for text, moved in zip(batch.column("text").to_pylist(), batch.column("moved").to_pylist(), strict=True):
                 spans = find_entities(text) if text else []

@@ -176,6 +176,7 @@ def test_encoding_equals_the_reference_library_and_decodes(documents, nothing, t
     more = documents.sparkSession.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string")
     got = bpe.decode_documents(bpe.encode_documents(documents.select("doc_id", "text").union(more), ranks), ranks).collect()
     assert len(got) == documents.count() + len(odd)
+    assert sorted(map(repr, got)) == sorted(map(repr, bpe.encode_and_decode(documents.select("doc_id", "text").union(more), ranks).collect()))
     for r in got:
         text = bytes(r.decoded).decode()
         assert np.frombuffer(bytes(r.ids), "<u4").tolist() == known.encode_ordinary(text)
