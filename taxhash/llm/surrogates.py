@@ -36,10 +36,17 @@ FAMILY_NAMES = {
         Castillo Dominguez Fuentes Herrera Vargas""".split(),
     "cyrillic": "Кузнец Волк Соколь Лебед Козл Новик Мороз Павл Виноград Богдан".split(),
 }
-TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Господин|Госпожа"
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Господин Госпожа".split()
 
 KIND_OF_GIVEN = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
-_FAMILY = r"[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+)?"
+
+_UPPER, _LOWER = ("".join(filter(test, map(chr, range(0x530)))) for test in (str.isupper, str.islower))
+_PART = rf"[{_UPPER}](?:['’][{_UPPER}])?[{_LOWER}]+(?:[{_UPPER}][{_LOWER}]+)*"
+_WORD = rf"{_PART}(?:-{_PART})*(?!\w)"
+NAME_WORD = re.compile(_WORD)
+# All name words that follow, with initials and particles between them.
+_MORE = rf"(?:[ \xa0](?:[{_UPPER}]\. ?)*(?:(?:von|van|zu|der|den|de|del|della|di|da|dos|la|las|los|le|bin|al) )*(?!(?:{'|'.join(TITLES)})\b){_WORD})+"
+AFTER_GIVEN, AFTER_TITLE = re.compile(_MORE), re.compile(rf"\.?{_MORE}")
 
 # Kind -> pattern; earlier kinds win where matches overlap. Patterns with digits
 # are only tried on texts that have a digit.
@@ -56,7 +63,6 @@ PATTERNS = {
 NUMBERED = re.compile("|".join(f"(?P<{'the_' * (kind == 'secret')}{kind}>{pattern})" for kind, pattern in PATTERNS.items() if kind != "email"))
 EMAIL = re.compile(PATTERNS["email"])
 LETTERED_SECRET = re.compile(PATTERNS["secret"])
-NAME = re.compile(rf"(?:(?:{'|'.join(KIND_OF_GIVEN)})(?: {_FAMILY})+|(?:{TITLES})\.? {_FAMILY})(?!\w)")
 
 # Documents whose texts a task holds as Python strings at once.
 ROWS_AT_ONCE = 500
@@ -78,14 +84,7 @@ def find_entities(text: str) -> list[Span]:
             found.append((start, end, kind, canonical(kind, text[start:end])))
     elif "=" in text or ":" in text:
         found += [(*m.span("secret"), "secret", canonical("secret", m["secret"])) for m in LETTERED_SECRET.finditer(text)]
-    for m in NAME.finditer(text):
-        at = m.start()
-        for word in m.group().split(" "):
-            if word in KIND_OF_GIVEN:
-                found.append((at, at + len(word), "given", word))
-            elif not re.fullmatch(rf"(?:{TITLES})\.?", word):
-                found.append((at, at + len(word), "family", word))
-            at += len(word) + 1
+    found += find_names(text)
     found.sort(key=lambda s: (s[0], -s[1]))
     kept, end = [], 0
     for span in found:
@@ -95,6 +94,31 @@ def find_entities(text: str) -> list[Span]:
     return kept
 
 
+def find_names(text: str) -> list[Span]:
+    """The words of all names that follow a title or start with a known given name."""
+    found, end = [], 0
+    for first in NAME_WORD.finditer(text):
+        at, word = first.start(), first.group()
+        titled = word in TITLES
+        if at < end or not (titled or word.partition("-")[0] in KIND_OF_GIVEN) or text[at - 1:at].isalnum():
+            continue
+        more = (AFTER_TITLE if titled else AFTER_GIVEN).match(text, first.end())
+        if more:
+            end = more.end()
+            for m in NAME_WORD.finditer(text, more.start() if titled else at, end):
+                found += name_spans(m.start(), m.group())
+    return found
+
+
+def name_spans(at: int, word: str) -> list[Span]:
+    """A name word as one entity, or as several if it joins given names."""
+    parts = word.split("-")
+    if any(p not in KIND_OF_GIVEN for p in parts):
+        return [(at, at + len(word), "family", word)]
+    starts = [at + sum(len(p) + 1 for p in parts[:i]) for i in range(len(parts))]
+    return [(start, start + len(p), "given", p) for start, p in zip(starts, parts, strict=True)]
+
+
 def canonical(kind: str, value: str) -> str:
     """One spelling for all forms of an entity: separators and case do not count."""
     if kind in ("card", "ssn", "phone", "iban"):

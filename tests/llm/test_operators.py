@@ -265,3 +265,10 @@ def test_surrogates_of_many_names_stay_distinct(spark):
     documents = spark.createDataFrame([(i, f"Mr. {n}.") for i, n in enumerate(names)], "doc_id long, text string")
     got = [r.text for r in surrogates.replace_personal_data(documents, b"key").collect()]
     assert len(set(got)) == len(names) and not set(got) & {f"Mr. {n}." for n in names}
+
+
+def test_all_words_of_a_name_after_a_title_are_replaced():
+    # Invented people.
+    for text, names in [("Ask Dr. Mary Baker.", ["Mary", "Baker"]), ("Mr. John Smith left", ["John", "Smith"]),
+                        ("Prof. Dr. Anna-Lena von der Heide-Klum", ["Anna-Lena", "Heide-Klum"]), ("Mrs. J. R. O'Neil McDonald", ["O'Neil", "McDonald"])]:
+        assert [text[s[0]:s[1]] for s in surrogates.find_entities(text)] == names
