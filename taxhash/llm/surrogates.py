@@ -1,7 +1,9 @@
 """Replace personal data in documents by keyed surrogates of the same kind and form.
 
-One entity gets the same surrogate wherever it occurs, so references between
-and inside documents survive; two entities never share one. A surrogate keeps
+One entity gets the same surrogate wherever it is recognised, so references
+between and inside documents survive; two entities never share one. A name that
+a document gives in full once is recognised in all of that document, also where
+only one of its words stands. A surrogate keeps
 the form of its original: separators, letter case, country code, card checksum,
 script and the gender of a given name.
 """
@@ -23,12 +25,43 @@ from taxhash.session import scratch_path
 # Given names by script and gender, and family names by script. Names of the
 # lists are recognised when a capitalised family name follows.
 GIVEN_NAMES = {
-    ("latin", "male"): """James Robert Michael William David Joseph Thomas Charles Christopher Matthew Anthony Steven Andrew
-        Kenneth George Joshua Kevin Edward Jürgen Klaus Wolfgang Jacques Philippe François Javier Carlos Miguel Alejandro""".split(),
-    ("latin", "female"): """Mary Patricia Jennifer Elizabeth Barbara Susan Jessica Margaret Emily Michelle Amanda Rebecca Sharon
-        Cynthia Kathleen Amy Angela Sabine Ursula Brigitte Françoise Sophie Camille Carmen Pilar Lucía Guadalupe Gabriela""".split(),
-    ("cyrillic", "male"): "Иван Дмитрий Сергей Алексей Андрей Михаил Николай Павел".split(),
-    ("cyrillic", "female"): "Мария Елена Ольга Наталья Татьяна Ирина Светлана Анна".split(),
+    ("latin", "male"): """James Robert Michael William David Joseph Thomas Charles Christopher Matthew Anthony Steven Andrew Kenneth George Joshua
+        Kevin Edward Jürgen Klaus Wolfgang Jacques Philippe François Javier Carlos Miguel Alejandro John Richard Daniel Mark Donald Paul Brian
+        Ronald Timothy Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander
+        Patrick Frank Raymond Jack Dennis Jerry Tyler Aaron Jose Adam Nathan Henry Zachary Douglas Peter Kyle Noah Ethan Jeremy Walter Keith Roger
+        Terry Harold Sean Arthur Lawrence Dylan Jesse Bryan Billy Bruce Gabriel Joe Alan Juan Albert Willie Elijah Wayne Randy Vincent Philip
+        Phillip Bobby Johnny Bradley Liam Oliver Lucas Owen Caleb Isaac Luke Ian Colin Graham Neil Nigel Simon Stuart Trevor Derek Geoffrey Hugh
+        Ralph Roy Eugene Louis Russell Carl Craig Todd Howard Fred Frederick Ernest Martin Victor Theodore Leonard Leon Oscar Harry Alfred
+        Bob Jim Tom Tim Mike Dave Steve Dan Ben Sam Matt Nick Greg Jeff Ken Ron Ted Tony Andy Charlie Jimmy Tommy Eddie Danny Hans Karl Heinz
+        Dieter Helmut Günter Günther Manfred Horst Gerhard Werner Rolf Uwe Bernd Jörg Jens Stefan Thorsten Torsten Matthias Markus Andreas
+        Sebastian Tobias Florian Felix Jonas Lukas Moritz Friedrich Johann Johannes Ludwig Otto Heinrich Wilhelm Kurt Ulrich Rainer
+        Reinhard Pierre Michel André René Alain Bernard Claude Gérard Marcel Luc Laurent Olivier Nicolas Thierry Pascal Christophe Stéphane
+        Sébastien Julien Guillaume Antoine Mathieu Étienne Henri Jean Yves Hugo Théo Gilles Didier Frédéric José Antonio Manuel Francisco Luis
+        Jesús Pedro Ángel Fernando Jorge Alberto Rafael Diego Sergio Pablo Raúl Enrique Ramón Vicente Andrés Joaquín Eduardo Ricardo Roberto Mario
+        Álvaro Óscar Rubén Iván Héctor Gustavo Emilio Ignacio Felipe João Paulo Giovanni Giuseppe Marco Luca Paolo Andrea Alessandro Matteo Lorenzo
+        Stefano Francesco Pieter Willem Lars Sven Erik Nils Anders Magnus Bjørn Piotr Krzysztof Andrzej Tomasz Mohammed Mohamed Muhammad Ahmed
+        Ahmad Ali Omar Hassan Hussein Ibrahim Yusuf Khalid Mustafa Mehmet Rahul Amit Sanjay Rajesh Vijay Arjun Ravi Suresh Hiroshi Kenji Takashi
+        Ivan Dmitry Sergei Sergey Alexei Andrei Mikhail Nikolai Vladimir Boris Igor Oleg Yuri""".split(),
+    ("latin", "female"): """Mary Patricia Jennifer Elizabeth Barbara Susan Jessica Margaret Emily Michelle Amanda Rebecca Sharon Cynthia Kathleen
+        Amy Angela Sabine Ursula Brigitte Françoise Sophie Camille Carmen Pilar Lucía Guadalupe Gabriela Linda Sarah Karen Lisa Nancy Betty Sandra
+        Ashley Kimberly Donna Carol Dorothy Melissa Deborah Stephanie Laura Helen Anna Brenda Pamela Nicole Samantha Katherine Emma Ruth Christine
+        Catherine Debra Rachel Carolyn Janet Maria Heather Diane Julie Joyce Victoria Olivia Kelly Christina Lauren Joan Evelyn Judith Megan Cheryl
+        Hannah Martha Jacqueline Frances Gloria Ann Teresa Kathryn Sara Janice Alice Doris Abigail Julia Judy Denise Marilyn Beverly
+        Danielle Theresa Sophia Marie Diana Brittany Natalie Isabella Charlotte Alexis Kayla Jane Anne Ellen Lucy Clara Eleanor Florence Edith
+        Emilia Sally Kate Katie Jenny Jill Wendy Tracy Tina Peggy Annie Molly Maggie Nina Irene Louise Audrey Vanessa Monica Veronica Claire Fiona
+        Gillian Hilary Zoe Chloe Mia Ava Lily Ella Monika Petra Renate Helga Karin Ingrid Gisela Erika Christa Gudrun Heike Birgit Susanne Claudia
+        Martina Silke Anja Katrin Kerstin Steffi Stefanie Johanna Katharina Lena Leonie Greta Heidi Hildegard Gertrud Elisabeth Margarete Franziska
+        Nathalie Isabelle Sylvie Martine Monique Véronique Valérie Céline Aurélie Émilie Élodie Hélène Juliette Chantal Dominique Jeanne Amélie
+        Manon Léa Chloé Inès María Josefa Isabel Dolores Ana Francisca Antonia Rosa Cristina Elena Raquel Beatriz Rocío Silvia Marta Paula
+        Sofía Valentina Camila Mónica Verónica Alejandra Adriana Inés Giulia Francesca Chiara Federica Paola Giovanna Astrid Sigrid Freja
+        Agnieszka Katarzyna Małgorzata Fatima Aisha Layla Zainab Maryam Ayşe Priya Anjali Sunita Deepa Kavita Yuki Yoko Keiko Olga Natalia Natasha
+        Tatiana Irina Svetlana Ekaterina Ludmila""".split(),
+    ("cyrillic", "male"): """Иван Дмитрий Сергей Алексей Андрей Михаил Николай Павел Александр Владимир Максим Евгений Юрий Виктор Олег Игорь Антон
+        Роман Константин Артём Денис Илья Кирилл Никита Егор Пётр Борис Василий Григорий Виталий Станислав Вячеслав Анатолий Валерий Геннадий
+        Леонид Степан Фёдор Тимофей Даниил Матвей Руслан Вадим Семён Яков""".split(),
+    ("cyrillic", "female"): """Мария Елена Ольга Наталья Татьяна Ирина Светлана Анна Екатерина Анастасия Юлия Людмила Галина Марина Дарья Виктория
+        Александра Ксения Полина Алина Валентина Надежда Нина Лариса Алла Тамара Евгения Оксана Яна Кристина Вероника Маргарита Софья Елизавета
+        Варвара Лидия Зоя Раиса Жанна Диана""".split(),
 }
 FAMILY_NAMES = {
     "latin": """Baker Carter Cooper Fisher Foster Gardner Hughes Jenkins Lawson Mercer Morgan Palmer Parker Porter Quinn Rhodes
@@ -38,9 +71,22 @@ FAMILY_NAMES = {
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Господин Госпожа".split()
 
+# A given name after one of these belongs to a place or a church.
+PLACES = ("San ", "Santa ", "Santo ", "São ", "Saint ", "St ", "St. ", "Sankt ", "Fort ", "Port ", "Lake ", "Mount ")
+# Words that also stand in names and title-case headings; alone they are no mention of a person.
+COMMON = set("""A About After All Also An And Are As At Be Because Been Before But By Can Could Did Do Does For From Get Had Has Have He Her Here
+    His How I If In Into Is It Its Just Like May More Most My New No Not Now Of On One Only Or Our Out Over Says She Should So Some Such Than That
+    The Their Then There These They This Those To Two Under Until Up Was We Were What When Where Which While Who Why Will With Would Yes You Your
+    Aber Als Am Auch Auf Aus Bei Bis Da Das Dass Dem Den Der Des Die Diese Dieser Doch Ein Eine Er Es Für Hat Ich Ihr Im Ist Mit Nach Nicht Noch Nur
+    Oder Ohne Sein Sich Sie Sind Um Und Von Vor Wann War Was Wenn Wer Wie Wir Wird Zu Zum Zur Au Aux Avec Ce Ces Cette Comme Dans De Du Elle Elles En
+    Est Et Il Ils Je La Le Les Leur Mais Même Ne Nous On Ou Où Par Pas Plus Pour Quand Que Qui Sa Sans Se Ses Si Son Sont Sous Sur Tout Très Un Une
+    Vous Al Así Aunque Como Con Cuando Del Desde Él El Ella Ellos Era Es Esta Este Esto Fue Ha Hay Las Lo Los Muy Más Ni Para Pero Por Porque Según
+    Sin Sobre Son Su Sus También Una Uno Ya Без Был Была Было Были Вот Все Всё Вы Где Да Для До Его Ее Её Если Есть За Из Или Их Как Когда Кто Мы На
+    Не Нет Но Об Он Она Они Оно От По При Так Также Там То Только Ты Уже Что Чтобы Эта Эти Это Этот""".split())
+
 KIND_OF_GIVEN = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
 
-_UPPER, _LOWER = ("".join(filter(test, map(chr, range(0x530)))) for test in (str.isupper, str.islower))
+_UPPER, _LOWER = ("".join(filter(test, map(chr, range(0x2000)))) for test in (str.isupper, str.islower))
 _PART = rf"[{_UPPER}](?:['’][{_UPPER}])?[{_LOWER}]+(?:[{_UPPER}][{_LOWER}]+)*"
 _WORD = rf"{_PART}(?:-{_PART})*(?!\w)"
 NAME_WORD = re.compile(_WORD)
@@ -95,19 +141,24 @@ def find_entities(text: str) -> list[Span]:
 
 
 def find_names(text: str) -> list[Span]:
-    """The words of all names that follow a title or start with a known given name."""
-    found, end = [], 0
+    """The words of all names that follow a title or start with a known given name, and their mentions elsewhere in the text."""
+    places, known, end = set(), set(), 0
     for first in NAME_WORD.finditer(text):
         at, word = first.start(), first.group()
         titled = word in TITLES
-        if at < end or not (titled or word.partition("-")[0] in KIND_OF_GIVEN) or text[at - 1:at].isalnum():
+        if at < end or not (titled or word.partition("-")[0] in KIND_OF_GIVEN and not text.endswith(PLACES, 0, at)) or text[at - 1:at].isalnum():
             continue
         more = (AFTER_TITLE if titled else AFTER_GIVEN).match(text, first.end())
         if more:
             end = more.end()
             for m in NAME_WORD.finditer(text, more.start() if titled else at, end):
-                found += name_spans(m.start(), m.group())
-    return found
+                places.add(m.start())
+                known.add(m.group())
+    if not known:
+        return []
+    known -= COMMON
+    return [span for m in NAME_WORD.finditer(text) if m.start() in places or m.group() in known and not text[m.start() - 1:m.start()].isalnum()
+            for span in name_spans(m.start(), m.group())]
 
 
 def name_spans(at: int, word: str) -> list[Span]:
@@ -169,7 +220,7 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     """The replacement of a canonical value; each attempt gives another one."""
     tweak = f"{kind}/{attempt}"
     if kind in ("given", "family"):
-        script = "cyrillic" if value[0] >= "А" else "latin"
+        script = "cyrillic" if "Ѐ" <= value[0] <= "ԯ" else "latin"
         if kind == "given":
             names = GIVEN_NAMES[KIND_OF_GIVEN[value]]
             shift = int.from_bytes(hashlib.shake_256(key + tweak.encode()).digest(4)) % (len(names) - 1) + 1
@@ -255,7 +306,8 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
 
     Emails, secrets and keys, IP addresses, bank accounts, cards, social
     security and phone numbers, and names after a title or with a known given
-    name are replaced; all else stays as it is. The same ``key`` always gives
+    name are replaced, as are single words of these names elsewhere in the same
+    document; all else stays as it is. The same ``key`` always gives
     the same surrogates for the same documents. A null text stays null.
     Repeated rows are replaced alike.
     """

@@ -270,5 +270,27 @@ def test_surrogates_of_many_names_stay_distinct(spark):
 def test_all_words_of_a_name_after_a_title_are_replaced():
     # Invented people.
     for text, names in [("Ask Dr. Mary Baker.", ["Mary", "Baker"]), ("Mr. John Smith left", ["John", "Smith"]),
-                        ("Prof. Dr. Anna-Lena von der Heide-Klum", ["Anna-Lena", "Heide-Klum"]), ("Mrs. J. R. O'Neil McDonald", ["O'Neil", "McDonald"])]:
+                        ("Prof. Dr. Anna-Lena von der Heide-Klum", ["Anna", "Lena", "Heide-Klum"]), ("Mrs. J. R. O'Neil McDonald", ["O'Neil", "McDonald"])]:
         assert [text[s[0]:s[1]] for s in surrogates.find_entities(text)] == names
+
+
+def test_lone_words_of_a_name_are_replaced_like_the_name(spark):
+    # Invented people.
+    text = "Baker called. John Smith met Mary Baker; later Baker's friend Mary and Smith left the baker. Bakersfield, McSmith."
+    got = surrogates.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"key").first()
+    john, smith, mary, baker = re.search(r"called\. (\S+) (\S+) met (\S+) (\S+);", got.text).groups()
+    assert not {john, smith, mary, baker} & {"John", "Smith", "Mary", "Baker"}
+    assert got.text == (f"{baker} called. {john} {smith} met {mary} {baker}; later {baker}'s friend {mary} and {smith} left the baker. "
+                        "Bakersfield, McSmith.")
+    assert got.n_replaced == 8
+
+
+def test_common_words_and_places_are_no_mentions_of_names():
+    for text, names in [("Mary Baker And The Sea. The ship and Baker sank. And then?", ["Mary", "Baker", "And", "The", "Sea", "Baker"]),
+                        ("San Francisco Bay, St. John Church", [])]:
+        assert [text[s[0]:s[1]] for s in surrogates.find_entities(text)] == names
+
+
+def test_given_names_are_listed_once():
+    names = [n for listed in surrogates.GIVEN_NAMES.values() for n in listed]
+    assert len(names) == len(set(names)) and not set(names) & {n for listed in surrogates.FAMILY_NAMES.values() for n in listed}
