@@ -16,7 +16,7 @@ from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxhash.llm.repeats import NO_ID, keyed, word_units
@@ -218,15 +218,15 @@ def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Members (rep, sig, ...) with the text of each."""
-    keys = texts.select(F.col("doc").alias("rep"), "sig", "text")
-    return members.join(keys, ["rep", "sig"])
+    """Members (doc, sig, ...) with the text of each; equal texts without an id are taken once."""
+    unnamed = texts.where(F.col("doc") == NO_ID).dropDuplicates(["sig"])
+    return members.join(texts.where(F.col("doc") != NO_ID).union(unnamed), ["doc", "sig"])
 
 
 def exact_links(texts: DataFrame, candidates: DataFrame, similarity: float, size: int) -> DataFrame:
     """(a, b): links that connect the texts of a candidate group whose shingles are similar enough.
 
-    ``candidates``: (rep, sig, component, n), n being the size of the group. The
+    ``candidates``: (rep, doc, sig, component, n), n being the size of the group. The
     shingle sets themselves are compared, within blocks of a group.
     """
 
@@ -288,49 +288,70 @@ def components(edges: DataFrame) -> DataFrame:
     return connected_components(nodes, edges, group="set").select("node", "component")
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, class_id) of every document; a class is named by its least doc_id.
+def distinct_texts(made: DataFrame) -> DataFrame:
+    """(sig, signature, doc, rep): each text once, its least id and a number of its own.
 
-    Documents are linked when the Jaccard similarity of their word shingles is
-    ``similarity`` or more, or their texts are equal; classes are the connected
-    groups. Signatures find the candidates, whose shingles are then compared
-    exactly. A document without a partner is a class of its own. Texts without
-    words (null, empty, white space) only match equal texts; null equals
-    empty. Rows with equal ids are one document. Rows without an id have no
-    class (null). Other columns are ignored.
+    That number is the id, unless the text has none or another text has the same
+    one; then it is made from the text's hash and lies above 2^62.
+    """
+    texts = made.groupBy("sig", "signature").agg(F.min(F.when(F.col("doc") != NO_ID, F.col("doc"))).alias("doc"))
+    hashed = F.col("sig").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    nth = F.row_number().over(Window.partitionBy(F.coalesce("doc", hashed)).orderBy(F.col("doc").isNull(), "sig"))
+    return texts.select("sig", "signature", F.coalesce("doc", F.lit(NO_ID)).alias("doc"),
+                        F.when(F.col("doc").isNotNull() & (nth == 1), F.col("doc")).otherwise(hashed).alias("rep"))
 
-    Equal texts are reduced to one before anything is compared.
+
+def classes_of_texts(documents: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE_WORDS) -> DataFrame:
+    """(doc, sig, class_id, first) of every keyed document, repeated rows once.
+
+    ``first`` marks the one document of each class that stands for it. See
+    ``near_duplicate_classes``.
     """
     texts = keyed(documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
     made = stored(signatures(texts, size), "signatures")
-    named = made.where(F.col("doc") != NO_ID)
-    distinct = stored(named.groupBy("sig", "signature").agg(F.min("doc").alias("rep")), "distinct")
+    distinct = stored(distinct_texts(made), "distinct")
     coarse = components(candidate_links(distinct.where("signature is not null"), similarity))
     sizes = coarse.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     candidates = (distinct.join(coarse, F.col("rep") == F.col("node")).join(sizes, "component")
-                  .select("rep", "sig", "component", "n"))
+                  .select("rep", "doc", "sig", "component", "n"))
     links = stored(exact_links(texts, candidates, similarity, size), "links")
     large = candidates.where(F.col("n") > BLOCK)
     if not large.isEmpty():
         links = links.union(links_across_blocks(texts, large, components(links), similarity, size))
-    same_text = (named.select("doc", "sig", "signature").join(distinct.withColumnRenamed("signature", "same"), "sig")
-                 .where(F.col("signature").eqNullSafe(F.col("same"))).select("doc", "rep"))
-    # one id with several texts ties these texts together
-    several = same_text.groupBy("doc").agg(F.min("rep").alias("a"), F.max("rep").alias("b"))
-    merged = components(links.union(several.select("a", "b"))).withColumnRenamed("node", "a")
-    known = several.join(merged, "a", "left").select("doc", F.coalesce("component", "a").alias("class_id"))
-    unnamed = made.where(F.col("doc") == NO_ID).select(F.lit(None).cast("long"), F.lit(None).cast("long"))
-    return known.withColumnRenamed("doc", "doc_id").union(unnamed)
+    same_text = (made.join(distinct.select("sig", F.col("signature").alias("same"), F.col("doc").alias("least"), "rep"), "sig")
+                 .where(F.col("signature").eqNullSafe(F.col("same"))).select("doc", "sig", "least", "rep").distinct())
+    merged = components(links).withColumnRenamed("node", "rep")
+    class_id = F.coalesce("component", "rep")
+    return same_text.join(merged, "rep", "left").select(
+        "doc", "sig", class_id.alias("class_id"), ((class_id == F.col("rep")) & (F.col("doc") == F.col("least"))).alias("first"))
+
+
+def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE_WORDS) -> DataFrame:
+    """(doc_id, class_id) of every document; a class is named by its least doc_id.
+
+    Documents are linked when the Jaccard similarity of their word shingles is
+    ``similarity`` or more, or their texts are equal; classes are the connected
+    groups. Signatures find the candidates, whose shingles are then compared
+    exactly. A document without a partner is a class of its own. Texts without
+    words (null, empty, white space) only match equal texts; null equals
+    empty. A document is known by its id and its text: different texts with one
+    id have a row and a class each, and rows without an id are compared like all
+    others. A class without an id of its own is named by a number above 2^62.
+    Other columns are ignored.
+
+    Equal texts are reduced to one before anything is compared.
+    """
+    return classes_of_texts(documents, similarity, size).select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "class_id")
 
 
 def keep_one_of_each_class(documents: DataFrame) -> DataFrame:
     """The documents, all columns, less those that repeat another.
 
-    The document with the least id of each class stays, once. Of rows without
-    an id only exact repeats go.
+    One document of each class stays, once: the one that the class is named after.
     """
-    classes = near_duplicate_classes(documents).where("doc_id != class_id").select(F.col("doc_id").alias("gone"))
+    gone = classes_of_texts(documents).where("not first").select("doc", F.col("sig").alias("gone"))
     rows = documents.select(F.struct("*").alias("row"))
-    kept = rows.join(classes, F.col("row.doc_id") == F.col("gone"), "left_anti")
-    return (kept.selectExpr("row", "row_number() over (partition by row.doc_id, if(row.doc_id is null, xxhash64(row.text), 0)"
-                            " order by xxhash64(row.text)) as nth").where("nth = 1").select("row.*"))
+    doc, sig = F.coalesce(F.col("row.doc_id").cast("long"), F.lit(NO_ID)), F.xxhash64(F.coalesce(F.col("row.text").cast("string"), F.lit("")))
+    kept = rows.join(gone, (doc == F.col("doc")) & (sig == F.col("gone")), "left_anti")
+    nth = F.row_number().over(Window.partitionBy(doc, sig).orderBy(F.col("row.text").isNull()))
+    return kept.select("row", nth.alias("nth")).where("nth = 1").select("row.*")

@@ -132,6 +132,17 @@ def test_near_duplicate_classes_equal_exact_similarity(documents, nothing, rows)
     assert neardup.near_duplicate_classes(nothing).count() == 0
 
 
+def test_texts_that_share_or_lack_an_id_have_classes_of_their_own(spark):
+    rng = random.Random(6)
+    a, b, c, d = (made_up_text(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b), (2, b + " end"), (None, a + " end"), (None, c), (None, c), (None, c + " end"), (3, d), (None, None), (None, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text or "" for r in neardup.keep_one_of_each_class(documents).collect()]
+    assert sorted(next((i for i, t in enumerate((a, b, c, d)) if k.startswith(t)), 4) for k in kept) == [0, 1, 2, 3, 4]
+    classes = neardup.near_duplicate_classes(documents).collect()
+    assert len(classes) == 8 and len({r.class_id for r in classes}) == 5 and None not in {r.class_id for r in classes}
+
+
 def test_large_groups_keep_the_links_between_their_blocks(spark, monkeypatch):
     """Chains of edits of one text: many links join texts of different blocks only."""
     monkeypatch.setattr(neardup, "BLOCK", 8)
