@@ -19,9 +19,11 @@ from taxhash.llm.language import predict_language, train_language_model
 from taxhash.llm.neardup import near_duplicate_classes
 from taxhash.llm.passages import remove_repeated_passages
 from taxhash.llm.quality import QualityModel, score_quality, train_quality_model
+from taxhash.llm.resampling import resample
 from taxhash.llm.sharding import even_tree, place_documents, with_own_region
 from taxhash.llm.suffixes import remove_repeated_strings
 from taxhash.llm.surrogates import replace_personal_data
+from taxhash.llm.warc import read_pages, write_pages
 from taxhash.session import scratch_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -109,3 +111,16 @@ def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     replaced = replace_personal_data(table(spark, data_dir, "documents"), surrogate_key(spark))
     return replaced.select("row.doc_id", "text", "n_replaced")
+
+
+def document_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those like the benchmark with the best chances."""
+    return resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal payloads once, and read the archives back."""
+    folder = scratch_path(spark, "archives")
+    write_pages(table(spark, data_dir, "pages"), folder)
+    return read_pages(spark, folder)
