@@ -1,7 +1,7 @@
 """Command line: export indexes, merge and chart exported tables, or run one job.
 
     python -m taxhash.cli export DATA_DIR TABLE [--index PATH]... [--taxonomy FILE]... [--summary PATH]
-    python -m taxhash.cli merge TABLE MERGED
+    python -m taxhash.cli merge TABLE... MERGED
     python -m taxhash.cli distribution FILE... [--out PATH]
     python -m taxhash.cli JOB DATA_DIR [--out PATH]
 
@@ -84,6 +84,8 @@ JOBS = {
     "late_entry_report": arrivals.late_entry_report,
     "export_command_run": run.export_command_run,
     "merged_file_plot_data": run.merged_file_plot_data,
+    "export_run_warnings": run.export_run_warnings,
+    "top_hash_lookup": run.top_hash_lookup,
     "stream_index_build_sets": streams.stream_index_build_sets,
     "stream_postings_lca_summary": streams.stream_postings_lca_summary,
     "stream_entries_per_hour": streams.stream_entries_per_hour,
@@ -107,9 +109,9 @@ def main(argv: list[str] | None = None) -> None:
     export_.set_defaults(run=lambda spark, a: run.export_indexes(
         spark, a.data_dir, a.table, a.summary, taxonomy_files=a.taxonomy, indexes=a.index) and None)
     merge_ = commands.add_parser("merge", parents=[session], help="merge the hashes that indexes of an exported table share")
-    merge_.add_argument("table")
+    merge_.add_argument("tables", nargs="+", metavar="table", help="exported tables, also those with unsigned columns")
     merge_.add_argument("merged", help="where to write the merged table")
-    merge_.set_defaults(run=lambda spark, a: run.merge_export_file(spark, a.table, a.merged) and None)
+    merge_.set_defaults(run=lambda spark, a: run.merge_export_files(spark, a.tables, a.merged) and None)
     ranks = commands.add_parser("distribution", parents=[rows], help="percent of hashes per LCA rank")
     ranks.add_argument("files", nargs="+", help="exported .parquet tables, or .csv summaries")
     ranks.set_defaults(run=lambda spark, a: run.rank_distribution_from_files(spark, a.files))

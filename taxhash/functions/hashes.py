@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 KEY_BYTES = 8
 TWO_64 = 18446744073709551616
+TWO_63 = Decimal(TWO_64 // 2)
 _SIGN_BIT = -(1 << 63)
 
 
@@ -65,6 +66,11 @@ def hash_to_unsigned(hash_col: Column) -> Column:
             .otherwise(as_dec).cast("decimal(20,0)"))
 
 
+def hash_from_unsigned(value: Column) -> Column:
+    """The bigint with the same 64 bits as an unsigned decimal."""
+    return F.when(value >= TWO_63, value - F.lit(Decimal(TWO_64))).otherwise(value).cast("bigint")
+
+
 def hash_to_hex(hash_col: Column) -> Column:
     """16 lower-case hex digits of the unsigned value, most significant first."""
     return F.lower(F.lpad(F.hex(hash_col), 16, "0"))

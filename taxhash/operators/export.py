@@ -8,12 +8,15 @@ later steps keyed by hash (the merge of hashes shared by indexes) reuse it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxhash.functions.lca import (bucket_from_aggs, lca_depth, lca_partial_aggs,
                                    prefix_id_columns, prefix_texts, rank_name, split_lineage)
 from taxhash.functions.ranks import MAX_PREFIX_DEPTH
+from taxhash.operators.joins import dataset_columns, join_datasets
 
 EXPORT_COLUMNS = ["hash", "dataset_names", "taxonomy_list", "lca_lineage", "lca_rank",
                   "ksize", "scaled", "source"]
@@ -55,7 +58,7 @@ def check_prefix_ids(taxonomy: DataFrame) -> None:
         raise PrefixIdCollision(f"lineage prefix ids collide at depth {clash[0].depth}")
 
 
-def dataset_members(postings: DataFrame, keys: tuple[str, ...] = ("source", "dir_id", "hash")) -> DataFrame:
+def dataset_members(postings: DataFrame, keys: tuple[str, ...] = ("source", "dir_id", "hash"), ranges: bool = False) -> DataFrame:
     """One row per key group and distinct dataset position: (keys, dir_id, dataset_idx).
 
     The positions of each group are gathered with ``collect_set``, whose
@@ -64,11 +67,15 @@ def dataset_members(postings: DataFrame, keys: tuple[str, ...] = ("source", "dir
     shuffle, which carries bare ids only. The sets are then exploded;
     explode and later broadcast joins keep the partitioning on ``keys``, so
     a following aggregation by ``keys`` needs no second shuffle. A group's
-    set is bounded by the number of datasets of the index.
+    set is bounded by the number of datasets of the index. ``ranges`` deals the
+    sets out once more, by ranges of ``hash``, which also serves a following
+    aggregation by ``keys``.
     """
     keys = tuple(keys)
     if "dir_id" in keys:
         sets = postings.groupBy(*keys).agg(F.collect_set("dataset_idx").alias("_m"))
+        if ranges:
+            sets = sets.repartitionByRange("hash")
         return sets.select(*keys, F.explode("_m").alias("dataset_idx"))
     sets = postings.groupBy(*keys).agg(F.collect_set(F.struct("dir_id", "dataset_idx")).alias("_m"))
     return (sets.select(*keys, F.explode("_m").alias("_p"))
@@ -76,7 +83,8 @@ def dataset_members(postings: DataFrame, keys: tuple[str, ...] = ("source", "dir
 
 
 def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
-                 with_taxonomy: bool = True, keep_ids: bool = False) -> DataFrame:
+                 with_taxonomy: bool = True, keep_ids: bool = False, ranges: bool = False, merging: bool = False,
+                 watch: Callable[[DataFrame], DataFrame] = lambda members: members) -> DataFrame:
     """Export rows from postings (source, dir_id, hash, dataset_idx).
 
     Postings may repeat: the per-hash sets drop repeats.
@@ -85,29 +93,37 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
     ascending position; ``taxonomy_list``: lineages of those that matched, in
     the same order, repeats kept, never null; LCA by position names.
     Without taxonomy the list is empty and both LCA columns are null.
-    ``datasets`` is joined as given (wrap it in ``sized_broadcast``).
+    ``datasets`` is joined as given: broadcast it, or add ``with_copies``.
     ``keep_ids`` adds ``dir_id`` and ``dataset_ids``, the sorted positions
-    incl. those without a manifest row.
+    incl. those without a manifest row. ``ranges`` deals the rows out by ranges
+    of ``hash``. ``watch`` is given the distinct postings (dir_id, hash,
+    dataset_idx, and ``backed``, null for unknown positions) and returns them,
+    observed. ``merging``: postings also have the ``ksize`` of their index and are
+    dealt out by (hash, ksize), so that ``merge_duplicates`` needs no exchange.
 
     Only ids are shuffled (``dataset_members``); names and lineages are
     joined to the distinct positions after the exchange, and with a broadcast
     dimension the final grouping reuses the partitioning.
     """
-    dim = datasets.select("dir_id", "dataset_idx", "display_name", "lineage",
-                          F.lit(True).alias("backed"))
+    dim = dataset_columns(datasets, "display_name", "lineage", F.lit(True).alias("backed"))
     item = F.when(F.col("backed"), F.struct("dataset_idx", "display_name", "lineage"))
     aggs = [F.sort_array(F.collect_list(item)).alias("ds")]
     if keep_ids:
         aggs.append(F.sort_array(F.collect_list("dataset_idx")).alias("dataset_ids"))
-    joined = dataset_members(postings).join(dim, ["dir_id", "dataset_idx"], "left")
-    grouped = joined.groupBy("source", "dir_id", "hash").agg(*aggs)
+    if merging:
+        members = dataset_members(postings, ("hash", "ksize")).join(F.broadcast(stamps.select("dir_id", "source")), "dir_id")
+    else:
+        members = dataset_members(postings, ranges=ranges)
+    ksize = ["ksize"] if merging else []
+    grouped = watch(join_datasets(members, dim)).groupBy("source", "dir_id", "hash", *ksize).agg(*aggs)
     names = F.transform("ds", lambda x: x["display_name"])
     extra = ["dir_id", "dataset_ids"] if keep_ids else []
-    st = F.broadcast(stamps.select("dir_id", "ksize", "scaled"))  # one row per index
+    kept = ksize + extra[1:]
+    st = F.broadcast(stamps.drop("source", "datasets", *ksize))  # one row per index
     if with_taxonomy:
         tl = F.filter(F.transform("ds", lambda x: x["lineage"]), lambda t: t.isNotNull())
         rows = (grouped.select("source", "dir_id", "hash", names.alias("dataset_names"),
-                               tl.alias("taxonomy_list"), *extra[1:])
+                               tl.alias("taxonomy_list"), *kept)
                 .select("*", lca_depth(F.col("taxonomy_list")).alias("_depth"),
                         split_lineage(F.get(F.col("taxonomy_list"), 0)).alias("_first"))
                 .select("*", F.when(F.col("_depth") > 0,
@@ -118,7 +134,7 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
         rows = grouped.select("source", "dir_id", "hash", names.alias("dataset_names"),
                               F.array().cast("array<string>").alias("taxonomy_list"),
                               F.lit(None).cast("string").alias("lca_lineage"),
-                              F.lit(None).cast("string").alias("lca_rank"), *extra[1:])
+                              F.lit(None).cast("string").alias("lca_rank"), *kept)
     return rows.join(st, "dir_id", "left").select(*EXPORT_COLUMNS, *extra)
 
 
@@ -128,7 +144,7 @@ def hash_buckets(postings: DataFrame, datasets: DataFrame,
     """Classification bucket per group of postings, without building lists.
 
     ``datasets`` must carry prefix ids (``dataset_dimension(prefix_ids=True)``)
-    and is joined as given: pass it through ``sized_broadcast`` to broadcast.
+    and is joined as given: broadcast it, or add ``with_copies``.
     Postings may hold repeats: every aggregate is a min or max. Columns:
     ``keys`` + bucket + depth + lca_id (the prefix id of the common ancestor,
     null without one) + the aggregates of ``more``, by name.
@@ -139,8 +155,7 @@ def hash_buckets(postings: DataFrame, datasets: DataFrame,
     collapse before the exchange.
     """
     from taxhash.functions.lca import lca_depth_from_aggs
-    dim = datasets.select("dir_id", "dataset_idx", "lineage", *PREFIX_COLUMNS)
-    joined = postings.join(dim, ["dir_id", "dataset_idx"], "left")
+    joined = join_datasets(postings, dataset_columns(datasets, "lineage", *PREFIX_COLUMNS))
     more = more or {}
     ids = F.array(*[F.col(f"mn{d}") for d in range(1, MAX_PREFIX_DEPTH + 1)])
     return (joined.groupBy(*keys).agg(*lca_partial_aggs(), *[a.alias(name) for name, a in more.items()])
@@ -160,11 +175,10 @@ def posting_buckets(postings: DataFrame, datasets: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
     from taxhash.functions.lca import lca_partial_exprs
-    dim = datasets.select("dir_id", "dataset_idx", "lineage", *PREFIX_COLUMNS, F.lit(True).alias("backed"))
+    dim = dataset_columns(datasets, "lineage", *PREFIX_COLUMNS, F.lit(True).alias("backed"))
     w = Window.partitionBy("source", "dir_id", "hash")
     per_hash = [e.over(w).alias(name) for name, e in lca_partial_exprs().items()]
-    return (dataset_members(postings)
-            .join(dim, ["dir_id", "dataset_idx"], "left")
+    return (join_datasets(dataset_members(postings), dim)
             .select("source", "dir_id", "hash", "dataset_idx", "backed", *per_hash)
             .where(F.col("backed"))
             .select("source", "dir_id", "hash", "dataset_idx", bucket_from_aggs().alias("bucket")))

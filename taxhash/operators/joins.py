@@ -57,3 +57,47 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     check is one aggregate job over the dimension.
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
+
+
+# ---------------------------------------------------------------- datasets too many to broadcast
+
+DATASET = ["dir_id", "dataset_idx"]
+
+# Copies of a dataset per shuffle partition that its postings would fill; with
+# several, chance spreads them evenly.
+COPIES_PER_PART = 8
+
+
+def with_copies(datasets: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add ``copies``: over how many tasks the postings of each dataset are to be dealt out.
+
+    Most datasets have one copy. Several go to those that fill a good part of a
+    shuffle partition, a few per partition at most.
+    """
+    parts = COPIES_PER_PART * int(datasets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = postings.groupBy(*DATASET).agg(F.count(F.lit(1)).alias("n"))
+    total = max(1, counts.agg(F.sum("n")).first()[0] or 0)
+    busy = counts.where(F.col("n") * parts > total).select(*DATASET, F.ceil(F.col("n") * parts / total).cast("int").alias("copies"))
+    return datasets.join(F.broadcast(busy), DATASET, "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+
+
+def join_datasets(rows: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Left join of rows (dir_id, dataset_idx, hash, ...) with the dataset dimension.
+
+    A dimension with ``copies`` (``with_copies``) is too large to broadcast. Its
+    busy datasets are repeated under as many numbers, and their rows are dealt
+    out over these by hash, so that no task gets all rows of one dataset. Works
+    on streams too.
+    """
+    if "copies" not in datasets.columns:
+        return rows.join(datasets, DATASET, "left")
+    busy = datasets.where("copies > 1").select(*DATASET, "copies")
+    dealt = (rows.join(F.broadcast(busy), DATASET, "left")    # a few rows per shuffle partition
+             .withColumn("copy", F.pmod(F.xxhash64("hash"), F.coalesce("copies", F.lit(1))).cast("int")).drop("copies"))
+    repeated = datasets.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
+    return dealt.join(repeated, [*DATASET, "copy"], "left").drop("copy")
+
+
+def dataset_columns(datasets: DataFrame, *columns: str | F.Column) -> DataFrame:
+    """Keys and the given columns of a dataset dimension, ready for ``join_datasets``."""
+    return datasets.select(*DATASET, *columns, *(["copies"] if "copies" in datasets.columns else []))

@@ -39,6 +39,14 @@ def dir_validation(tables: IndexTables, with_posting_counts: bool = True) -> Dat
                       problem.alias("problem"), problem.isNull().alias("ok"))
 
 
+def require_manifests(tables: IndexTables) -> None:
+    """Raise ``IndexValidationError`` naming every index without a manifest record."""
+    empty = (all_dirs(tables).where("has_current").join(tables.index_manifest.select("dir_id").distinct(), "dir_id", "left_anti")
+             .select("path").orderBy("path").collect())
+    if empty:
+        raise IndexValidationError(f"No records in manifest: {', '.join(r.path for r in empty)}")
+
+
 def require_valid_indexes(tables: IndexTables, paths: list[str] | None = None) -> None:
     """Raise ``IndexValidationError`` with path and problem of every bad index.
 

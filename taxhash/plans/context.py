@@ -8,9 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxhash.operators.export import check_prefix_ids, dataset_dimension
-from taxhash.operators.joins import fits_broadcast
+from taxhash.operators.export import PREFIX_COLUMNS, check_prefix_ids, dataset_dimension
+from taxhash.operators.joins import fits_broadcast, with_copies
 from taxhash.operators.validation import require_valid_indexes
+from taxhash.sinks.writers import stored
 from taxhash.sources.index import (decoded_postings, index_sources, index_stamps,
                                    manifest_records, stamp_pairs, valid_postings)
 from taxhash.sources.tables import IndexTables, load_tables
@@ -24,9 +25,10 @@ class ExportInputs:
     ``validate`` runs the index and taxonomy checks first, so a run with a bad
     directory or an unusable taxonomy file fails before any work.
 
-    The parsed taxonomy feeds both the usability check and the map, and the
-    manifest records feed the stamps and the dimension; both are small and
-    recomputed by each step that reads them.
+    The parsed taxonomy and the dataset dimension (manifest records with their
+    lineages) are small, and several steps read them: they are written once to
+    the work folder. The list of indexes and their stamps has one row per index
+    that the user gave and is held by the driver.
     """
 
     tables: IndexTables
@@ -42,7 +44,7 @@ class ExportInputs:
     @cached_property
     def parsed_taxonomy(self) -> DataFrame:
         """Every taxonomy data line parsed."""
-        return parse_taxonomy_lines(self.tables.taxonomy_lines)
+        return stored(parse_taxonomy_lines(self.tables.taxonomy_lines), "taxonomy")
 
     @property
     def spark(self) -> SparkSession:
@@ -70,7 +72,8 @@ class ExportInputs:
     @cached_property
     def stamps(self) -> DataFrame:
         """(source, dir_id, ksize, scaled, datasets) per index with a manifest."""
-        return stamp_pairs(self.manifest)
+        stamps = stamp_pairs(self.manifest)
+        return self.spark.createDataFrame(stamps.collect(), stamps.schema)
 
     @cached_property
     def stamps_checked(self) -> DataFrame:
@@ -83,34 +86,35 @@ class ExportInputs:
 
     @cached_property
     def _dimension(self) -> DataFrame:
-        return dataset_dimension(self.manifest, self.taxonomy)
+        return stored(dataset_dimension(self.manifest, self.taxonomy, prefix_ids=True), "datasets")
 
     @cached_property
     def datasets_fit(self) -> bool:
         """Whether the dataset dimension is small enough to broadcast."""
-        return fits_broadcast(self._dimension)
+        return fits_broadcast(self._dimension.drop(*PREFIX_COLUMNS))
 
     @cached_property
     def datasets(self) -> DataFrame:
-        """Dataset dimension, broadcast when its size allows."""
-        return F.broadcast(self._dimension) if self.datasets_fit else self._dimension
+        """Dataset dimension for ``join_datasets``, broadcast when its size allows."""
+        dim = self._dimension.drop(*PREFIX_COLUMNS)
+        return F.broadcast(dim) if self.datasets_fit else self._copied.drop(*PREFIX_COLUMNS)
 
     @cached_property
-    def _dimension_with_ids(self) -> DataFrame:
-        if self.taxonomy is not None:
-            check_prefix_ids(self.taxonomy)
-        return dataset_dimension(self.manifest, self.taxonomy, prefix_ids=True)
+    def _copied(self) -> DataFrame:
+        """The dimension for joins without a broadcast."""
+        return stored(with_copies(self._dimension, self.raw_postings), "datasets")
 
     @cached_property
     def datasets_with_ids_fit(self) -> bool:
         """Whether the dimension with prefix ids is small enough to broadcast."""
-        return fits_broadcast(self._dimension_with_ids.drop("display_name", "accession"))  # no job joins these
+        return fits_broadcast(self._dimension.drop("display_name", "accession"))  # no job joins these
 
     @cached_property
     def datasets_with_ids(self) -> DataFrame:
         """Dataset dimension with prefix ids, checked for id collisions."""
-        dim = self._dimension_with_ids
-        return F.broadcast(dim) if self.datasets_with_ids_fit else dim
+        if self.taxonomy is not None:
+            check_prefix_ids(self.taxonomy)
+        return F.broadcast(self._dimension) if self.datasets_with_ids_fit else self._copied
 
 
 def export_inputs(spark: SparkSession, data_dir: str, with_taxonomy: bool = True,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from taxhash.functions.hashes import (TWO_64, decode_keys, hash_to_hex, hash_to_unsigned,
                                       key_is_valid)
 from taxhash.operators.joins import sized_broadcast
-from taxhash.operators.validation import dir_validation
+from taxhash.operators.validation import dir_validation, require_manifests
 from taxhash.sources.index import (decoded_postings, index_sources, index_stamps,
                                    manifest_records, valid_postings)
 from taxhash.plans.sql_fragments import CTE_INDEX, SIGNED, with_ctes
@@ -78,8 +78,13 @@ def index_dir_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_first_record_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ksize/scaled of each index (lowest position) and whether the manifest is uniform."""
-    return index_stamps(load_tables(spark, data_dir)).select(
+    """ksize/scaled of each index (lowest position) and whether the manifest is uniform.
+
+    Fails on an index without manifest records.
+    """
+    tables = load_tables(spark, data_dir)
+    require_manifests(tables)
+    return index_stamps(tables).select(
         "source", "ksize", "scaled", F.col("datasets").cast("bigint").alias("datasets"),
         "uniform", "odd_records")
 

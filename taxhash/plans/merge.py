@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from taxhash.functions.ranks import NO_LCA, UNCLASSIFIED
 from taxhash.functions.lca import bucket_from_aggs
-from taxhash.operators.export import hash_buckets
+from taxhash.operators.export import export_table, hash_buckets
 from taxhash.operators.merge import duplicate_keys, merge_counts as count_merge, merge_duplicates
 from taxhash.operators.summary import percent_of
 from taxhash.plans.context import ExportInputs, export_inputs
-from taxhash.plans.export import export_rows
 from pyspark.sql import Window
 from taxhash.plans.sql_fragments import CTE_EXPORT, CTE_INDEX, CTE_TAXONOMY, RANK_LIST, with_ctes
 
 
 def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_duplicates(export_rows(export_inputs(spark, data_dir)))
+    """The merge of a whole export; only ids are dealt out, once, by (hash, ksize)."""
+    inputs = export_inputs(spark, data_dir)
+    stamps = F.broadcast(inputs.stamps.select("dir_id", "ksize"))  # one row per index
+    return merge_duplicates(export_table(inputs.raw_postings.join(stamps, "dir_id"), inputs.datasets, inputs.stamps, merging=True))
 
 
 def exported_keys(inputs: ExportInputs) -> DataFrame:

@@ -2,31 +2,78 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from taxhash.operators.export import EXPORT_COLUMNS
 from taxhash.operators.summary import CSV_ORDER
 
+from taxhash.session import scratch_path
+
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
 
+# Small row groups let a look-up in a table sorted by hash skip nearly all of it.
+ROW_GROUP_ROWS = 100_000
+EXPORT_OPTIONS = PARQUET_OPTIONS | {"parquet.block.row.count.limit": str(ROW_GROUP_ROWS)}
+
+# Names the run that wrote a folder; readers of tables and CSV files skip it.
+RUN_RECORD = "_run.json"
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write the rows once to the work folder and read them from there."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The file system of a path and the path as it knows it."""
+    held = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return held.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), held
 
-def write_whole(writer: DataFrameWriter, kind: str, path: str) -> None:
+
+def run_record(spark: SparkSession, path: str) -> dict | None:
+    """What the run that wrote ``path`` told about itself; None for other folders."""
+    files, record = _hadoop(spark, f"{path.rstrip('/')}/{RUN_RECORD}")
+    if not files.exists(record):
+        return None
+    held = files.open(record)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(held, "UTF-8")
+    held.close()
+    return json.loads(text)
+
+
+def write_whole(writer: DataFrameWriter, kind: str, path: str, run: str | None = None, told: Callable[[], dict] = dict) -> dict:
     """Write to a new folder beside ``path`` and rename it to ``path`` when it is complete.
 
     A write that stops leaves nothing at ``path``, so the same call can be made
-    again. Raises ``FileExistsError`` when ``path`` exists.
+    again. ``run`` names the call: when the same run has already written
+    ``path``, it stays as it is. Anything else at ``path`` raises
+    ``FileExistsError``. Returns what ``told`` gave after the write, which is
+    kept in the folder.
     """
-    jvm = writer._spark.sparkContext._jvm
-    final, partial = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path.rstrip('/')}.{uuid.uuid4().hex}.partial"))
-    files = final.getFileSystem(writer._spark.sparkContext._jsc.hadoopConfiguration())
+    spark = writer._spark
+    files, final = _hadoop(spark, path)
     if files.exists(final):
-        raise FileExistsError(path)
+        record = run_record(spark, path)
+        if run is None or record is None or record["run"] != run:
+            raise FileExistsError(path)
+        return record["told"]
+    _, partial = _hadoop(spark, f"{path.rstrip('/')}.{uuid.uuid4().hex}.partial")
     writer.format(kind).save(partial.toString())
+    found = told()
+    if run is not None:
+        out = files.create(_hadoop(spark, f"{partial.toString()}/{RUN_RECORD}")[1])
+        out.write(json.dumps({"run": run, "told": found}).encode())
+        out.close()
     if files.exists(final) or not files.rename(partial, final):
         raise FileExistsError(path)
+    return found
 
 
 def export_frame(df: DataFrame) -> DataFrame:
@@ -35,9 +82,15 @@ def export_frame(df: DataFrame) -> DataFrame:
         .select(*EXPORT_COLUMNS)
 
 
-def write_export(df: DataFrame, path: str) -> None:
-    """Write the export table as zstd Parquet (a directory of part files)."""
-    write_whole(export_frame(df).write.options(**PARQUET_OPTIONS), "parquet", path)
+def write_export(df: DataFrame, path: str, run: str | None = None, told: Callable[[], dict] = dict) -> dict:
+    """Write the export table as zstd Parquet (a directory of part files), each file sorted by hash.
+
+    Rows dealt out by ranges of ``hash`` (``export_table(ranges=True)``) make a
+    table in which one hash lies in one file and few row groups. ``run`` and
+    ``told`` as in ``write_whole``.
+    """
+    rows = export_frame(df).sortWithinPartitions("hash", "source")
+    return write_whole(rows.write.options(**EXPORT_OPTIONS), "parquet", path, run, told)
 
 
 def write_merged(df: DataFrame, path: str) -> None:
@@ -45,7 +98,7 @@ def write_merged(df: DataFrame, path: str) -> None:
     write_whole(df.select(*EXPORT_COLUMNS).write.options(**PARQUET_OPTIONS), "parquet", path)
 
 
-def write_summary_csv(rows: DataFrame, path: str) -> None:
+def write_summary_csv(rows: DataFrame, path: str, run: str | None = None) -> None:
     """One CSV file with header: source,ksize,scaled,lca_rank,count,percent.
 
     ``rows`` come from ``summary_csv_rows``; the file is ordered by
@@ -54,4 +107,4 @@ def write_summary_csv(rows: DataFrame, path: str) -> None:
     """
     ordered = (rows.repartition(1).sortWithinPartitions(*CSV_ORDER)
                .select("source", "ksize", "scaled", "lca_rank", "count", F.col("percent_text").alias("percent")))
-    write_whole(ordered.write.option("header", True), "csv", path)
+    write_whole(ordered.write.option("header", True), "csv", path, run)

@@ -5,7 +5,8 @@ case-sensitive: ``ident`` (aliases ``identifier``, ``accession``), ``domain``
 (alias ``superkingdom``), ``phylum``, ``class``, ``order``, ``family``,
 ``genus``, ``species``; other columns are ignored. Each data line gets a
 status: ``ok``, ``bad_fields`` (field count differs from the header's) or
-``no_rank`` (all seven ranks empty). Where the header names no identifier
+``no_rank`` (all seven ranks empty). A line break inside quotes belongs to its
+field; such a record has the number of its first line. Where the header names no identifier
 column, or one column twice through aliases, no row has an identifier.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from taxhash.functions.names import strip_version
 from taxhash.functions.ranks import RANKS
 from taxhash.functions.text import csv_fields, strip_cr, unquote
+from taxhash.sources.records import csv_records
 
 # Accepted header names of each parsed column, in order of preference.
 COLUMN_ALIASES = {
@@ -60,7 +62,8 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def parse_taxonomy_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line: file_name, line_no, ident, seven ranks, status."""
+    """One row per data record: file_name, line_no, ident, seven ranks, status."""
+    lines = csv_records(lines)
     headers = F.broadcast(_headers(lines))  # one row per taxonomy file
     data = (lines.where(F.col("line_no") > 1)
             .select("file_name", "line_no", _fields(strip_cr(F.col("line"))).alias("f"))
@@ -129,10 +132,18 @@ def load_stats_all_files(lines: DataFrame, parsed: DataFrame | None = None) -> D
                     F.coalesce("usable", F.lit(False)).alias("usable")))
 
 
+def dropped_rows(parsed: DataFrame) -> DataFrame:
+    """(origin, warning, count) per file: rows that failed to parse or have no rank."""
+    warning = F.when(F.col("status") == "bad_fields", "parse_failed").otherwise("no_taxonomy")
+    return (parsed.where("status <> 'ok'").groupBy(F.col("file_name").alias("origin"), warning.alias("warning"))
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
 def require_usable(lines: DataFrame, parsed: DataFrame | None = None) -> None:
     """Raise ``TaxonomyError`` naming every file that has no usable row."""
-    bad = (load_stats_all_files(lines, parsed).where(~F.col("usable"))
-           .select("file_name").orderBy("file_name").collect())
+    parsed = parse_taxonomy_lines(lines) if parsed is None else parsed
+    usable = parsed.where((F.col("status") == "ok") & F.col("ident").isNotNull()).select("file_name").distinct()
+    bad = sorted(lines.select("file_name").distinct().join(F.broadcast(usable), "file_name", "left_anti").collect())    # one row per file
     if bad:
         names = ", ".join(r.file_name for r in bad)
         raise TaxonomyError(f"no usable taxonomy row in: {names}")

@@ -18,6 +18,7 @@ from taxhash.functions.hashes import decode_keys, key_is_valid
 from taxhash.functions.lca import lca_partial_aggs
 from taxhash.functions.ranks import UNCLASSIFIED
 from taxhash.operators.export import PREFIX_COLUMNS
+from taxhash.operators.joins import dataset_columns, join_datasets
 from taxhash.operators.summary import summary_per_source
 from taxhash.plans.context import ExportInputs
 from taxhash.sinks.commit import commit_batch, commit_table, compact_log, read_keyed_log
@@ -103,8 +104,7 @@ def stream_hash_buckets(stream: DataFrame, inputs: ExportInputs, location: str,
         buckets = (posts.groupBy("source", "dir_id", "hash").agg(F.count(F.lit(1)).alias("n"))
                    .select("source", "dir_id", "hash", F.lit(UNCLASSIFIED).alias("bucket")))
     else:
-        dim = inputs.datasets_with_ids.select("dir_id", "dataset_idx", "lineage", *PREFIX_COLUMNS)
-        buckets = (posts.join(dim, ["dir_id", "dataset_idx"], "left")
+        buckets = (join_datasets(posts, dataset_columns(inputs.datasets_with_ids, "lineage", *PREFIX_COLUMNS))
                    .groupBy("source", "dir_id", "hash").agg(*lca_partial_aggs())
                    .select("source", "dir_id", "hash", bucket_from_aggs().alias("bucket")))
     writer = buckets.writeStream.outputMode("update").foreachBatch(_log_sink(location, BUCKET_KEYS))

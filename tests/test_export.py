@@ -9,7 +9,7 @@ import pytest
 from builders import small_index
 from taxhash.operators.validation import IndexValidationError
 from taxhash.plans import distribution, export, merge, summary
-from taxhash.plans.run import export_indexes, merge_export_file, rank_distribution_from_files
+from taxhash.plans.run import export_indexes, merge_export_files, rank_distribution_from_files
 
 L0 = "d__B;p__P;c__C;o__O;f__F;g__G;s__G one"
 L1 = "d__B;p__P;c__C;o__O;f__F;g__G;s__G two"
@@ -96,7 +96,7 @@ def test_file_workflow(spark, folder, tmp_path):
     assert text[0] == "source,ksize,scaled,lca_rank,count,percent"
     assert text[-1].startswith("combined_k31_sc1000,31,1000,")
     assert "src-a,31,1000,genus,1,25.00" in text
-    merged = merge_export_file(spark, out, str(tmp_path / "merged.parquet"))
+    merged = merge_export_files(spark, [out], str(tmp_path / "merged.parquet"))
     assert merged.count() == 6
     piv = {r.ksize: r for r in rank_distribution_from_files(spark, [out]).collect()}
     assert piv["31"].species == 60.0
