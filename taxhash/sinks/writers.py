@@ -31,7 +31,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The file system of a path and the path as it knows it."""
     held = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return held.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), held
@@ -39,7 +39,7 @@ def _hadoop(spark: SparkSession, path: str):
 
 def run_record(spark: SparkSession, path: str) -> dict | None:
     """What the run that wrote ``path`` told about itself; None for other folders."""
-    files, record = _hadoop(spark, f"{path.rstrip('/')}/{RUN_RECORD}")
+    files, record = hadoop_path(spark, f"{path.rstrip('/')}/{RUN_RECORD}")
     if not files.exists(record):
         return None
     held = files.open(record)
@@ -58,17 +58,17 @@ def write_whole(writer: DataFrameWriter, kind: str, path: str, run: str | None =
     kept in the folder.
     """
     spark = writer._spark
-    files, final = _hadoop(spark, path)
+    files, final = hadoop_path(spark, path)
     if files.exists(final):
         record = run_record(spark, path)
         if run is None or record is None or record["run"] != run:
             raise FileExistsError(path)
         return record["told"]
-    _, partial = _hadoop(spark, f"{path.rstrip('/')}.{uuid.uuid4().hex}.partial")
+    _, partial = hadoop_path(spark, f"{path.rstrip('/')}.{uuid.uuid4().hex}.partial")
     writer.format(kind).save(partial.toString())
     found = told()
     if run is not None:
-        out = files.create(_hadoop(spark, f"{partial.toString()}/{RUN_RECORD}")[1])
+        out = files.create(hadoop_path(spark, f"{partial.toString()}/{RUN_RECORD}")[1])
         out.write(json.dumps({"run": run, "told": found}).encode())
         out.close()
     if files.exists(final) or not files.rename(partial, final):
