@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import logging
 
-from taxhash.plans import (approx, arrivals, datasets, distribution, export, incremental, index, merge,
+from taxhash.plans import (approx, arrivals, cover, datasets, distribution, export, growth, incremental, index, merge,
                            run, search, streams, summary, taxonomy)
 from taxhash.session import build_session
 
@@ -86,6 +86,10 @@ JOBS = {
     "merged_file_plot_data": run.merged_file_plot_data,
     "export_run_warnings": run.export_run_warnings,
     "top_hash_lookup": run.top_hash_lookup,
+    "dataset_cover_search": cover.dataset_cover_search,
+    "sample_lineage_profile": cover.sample_lineage_profile,
+    "index_split_plan": growth.index_split_plan,
+    "index_saturation_curve": growth.index_saturation_curve,
     "stream_index_build_sets": streams.stream_index_build_sets,
     "stream_postings_lca_summary": streams.stream_postings_lca_summary,
     "stream_entries_per_hour": streams.stream_entries_per_hour,
