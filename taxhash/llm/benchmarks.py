@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxhash.llm.repeats import NO_ID, column, keyed
-from taxhash.llm.textscan import BASES, BYTE_CODES, RollingHash, byte_table, minimiser_runs, owner, text_slices, word_spans
+from taxhash.llm.textscan import BASES, RollingHash, byte_table, minimiser_runs, owner, text_slices, word_codes, word_spans
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 5
@@ -32,7 +32,7 @@ WINDOW = "length int, hash long, check long"
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all lower-cased words and the word offsets of each text."""
     starts, ends, words = word_spans(data, offsets, WORD_BYTES)
-    return RollingHash(BYTE_CODES[LOWER[data]]).spans(starts, ends), words
+    return word_codes(LOWER[data], starts, ends), words
 
 
 def slot(fingerprints: np.ndarray) -> np.ndarray:

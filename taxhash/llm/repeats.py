@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxhash.llm.textscan import (BASES, BYTE_CODES, RollingHash, binary_slices, byte_table, covered,
-                                  inside_text, minimiser_runs, mix, owner, text_slices, true_runs, word_spans)
+                                  inside_text, minimiser_runs, mix, owner, text_slices, true_runs, word_codes, word_spans)
 
 NO_ID = -(1 << 63)
 WORD_BYTES = byte_table(b" \t\n\v\f\r")
@@ -43,7 +43,7 @@ def byte_units(data: np.ndarray, offsets: np.ndarray) -> Units:
 
 def word_units(data: np.ndarray, offsets: np.ndarray) -> Units:
     starts, ends, words = word_spans(data, offsets, WORD_BYTES)
-    return RollingHash(BYTE_CODES[data]).spans(starts, ends), words, starts, ends
+    return word_codes(data, starts, ends), words, starts, ends
 
 
 def keyed(documents: DataFrame) -> DataFrame:

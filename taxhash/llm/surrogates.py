@@ -94,10 +94,9 @@ NAME_WORD = re.compile(_WORD)
 _MORE = rf"(?:[ \xa0](?:[{_UPPER}]\. ?)*(?:(?:von|van|zu|der|den|de|del|della|di|da|dos|la|las|los|le|bin|al) )*(?!(?:{'|'.join(TITLES)})\b){_WORD})+"
 AFTER_GIVEN, AFTER_TITLE = re.compile(_MORE), re.compile(rf"\.?{_MORE}")
 
-# Kind -> pattern; earlier kinds win where matches overlap. Patterns with digits
-# are only tried on texts that have a digit.
+# Kind -> pattern; earlier kinds win where matches overlap. These are only tried
+# on texts that have a digit.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "secret": r"""(?i:\b(?:token|secret|passwor[dt]|passwd|pwd|(?:api|access|private)[ _-]?key)\b["']?\s*[:=]\s*["']?)(?P<secret>[^\s"'<>,;]{8,})""",
     "hex": r"\b(?=[a-fA-F]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})\b",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
@@ -106,8 +105,10 @@ PATTERNS = {
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{2,5}){1,4}|\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,5}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)",
 }
-NUMBERED = re.compile("|".join(f"(?P<{'the_' * (kind == 'secret')}{kind}>{pattern})" for kind, pattern in PATTERNS.items() if kind != "email"))
-EMAIL = re.compile(PATTERNS["email"])
+NUMBERED = re.compile("|".join(f"(?P<{'the_' * (kind == 'secret')}{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+# The two sides of an email address.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+MAIL_HOST = re.compile(r"(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 LETTERED_SECRET = re.compile(PATTERNS["secret"])
 
 # Documents whose texts a task holds as Python strings at once.
@@ -119,8 +120,7 @@ Span = tuple[int, int, str, str]    # start, end, kind, canonical value
 def find_entities(text: str) -> list[Span]:
     """The personal data of a text, in order and without overlaps."""
     found: list[Span] = []
-    if "@" in text:
-        found += [(m.start(), m.end(), "email", m.group().lower()) for m in EMAIL.finditer(text)]
+    found += find_emails(text)
     if re.search(r"\d", text):
         for m in NUMBERED.finditer(text):
             kind = m.lastgroup if m["secret"] is None else "secret"
@@ -140,6 +140,19 @@ def find_entities(text: str) -> list[Span]:
     return kept
 
 
+def find_emails(text: str) -> list[Span]:
+    """All email addresses, found from each @ outwards, so that long runs of letters are read once."""
+    found, free, at = [], 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(MAILBOX))
+        host = MAIL_HOST.match(text, at + 1) if start < at else None
+        if host:
+            found.append((start, host.end(), "email", text[start:host.end()].lower()))
+        free = host.end() if host else at + 1
+        at = text.find("@", free)
+    return found
+
+
 def find_names(text: str) -> list[Span]:
     """The words of all names that follow a title or start with a known given name, and their mentions elsewhere in the text."""
     places, known, end = set(), set(), 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ import pyarrow.compute as pc
 # Text bytes handled at once; a longer single text is its own slice.
 SLICE_BYTES = 1 << 18
 
+LONG_WORD = 32
+
 _POSITION_BITS = np.uint64((1 << 31) - 1)
 
 
@@ -102,6 +105,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tu
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit code per word.
+
+    Rolling hashes of long words can agree for some regular patterns of letters,
+    so words over LONG_WORD bytes get a cryptographic hash.
+    """
+    codes = RollingHash(BYTE_CODES[data]).spans(starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        codes[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return codes
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every run of ``width`` values, by doubling."""
     span = 1
