@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxhash.operators.joins import DATASET, sized_broadcast
+from taxhash.plans.sql_fragments import CTE_INDEX, with_ctes
 from taxhash.sources.index import decoded_postings, manifest_records
 from taxhash.sources.tables import load_tables
 
@@ -47,3 +48,17 @@ def index_saturation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return (placed.join(held, DATASET, "left").join(new, ["dir_id", "position"], "left")
             .select("source", "dataset_idx", "position", F.coalesce("hashes", zero).alias("hashes"), F.coalesce("new_hashes", zero).alias("new_hashes"))
             .withColumn("total_hashes", F.sum("new_hashes").over(so_far)))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+INDEX_SATURATION_CURVE_SQL = with_ctes(CTE_INDEX, """
+placed AS (SELECT source, dir_id, dataset_idx, row_number() OVER (PARTITION BY dir_id ORDER BY added_at, dataset_idx) AS position FROM manifest),
+held AS (SELECT d.dir_id, d.hash, p.position FROM decoded d JOIN placed p ON d.dir_id = p.dir_id AND d.dataset_idx = p.dataset_idx),
+hashes AS (SELECT dir_id, position, count(*) AS n FROM held GROUP BY dir_id, position),
+fresh AS (SELECT dir_id, position, count(*) AS n FROM (SELECT dir_id, hash, min(position) AS position FROM held GROUP BY dir_id, hash)
+          GROUP BY dir_id, position)""") + """
+SELECT p.source, p.dataset_idx, p.position, coalesce(h.n, 0) AS hashes, coalesce(f.n, 0) AS new_hashes,
+       sum(coalesce(f.n, 0)) OVER (PARTITION BY p.source ORDER BY p.position)::BIGINT AS total_hashes
+FROM placed p LEFT JOIN hashes h ON h.dir_id = p.dir_id AND h.position = p.position
+LEFT JOIN fresh f ON f.dir_id = p.dir_id AND f.position = p.position"""

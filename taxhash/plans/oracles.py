@@ -6,7 +6,7 @@ describe. Approximate jobs, the component labelling and the streaming
 restart behaviour have no entry here and are tested in other ways.
 """
 
-from taxhash.plans import (arrivals, datasets, distribution, export, index, merge, search, summary,
+from taxhash.plans import (arrivals, datasets, distribution, export, growth, index, merge, run, search, summary,
                            taxonomy)
 
 ORACLE_SQL: dict[str, str] = {
@@ -69,6 +69,8 @@ ORACLE_SQL: dict[str, str] = {
     "clade_marker_hashes": search.CLADE_MARKER_HASHES_SQL,
     "taxonomy_update_impact": search.TAXONOMY_UPDATE_IMPACT_SQL,
     "unmatched_dataset_lineage": search.UNMATCHED_DATASET_LINEAGE_SQL,
+    "top_hash_lookup": run.TOP_HASH_LOOKUP_SQL,
+    "index_saturation_curve": growth.INDEX_SATURATION_CURVE_SQL,
     "late_entry_report": arrivals.LATE_ENTRY_REPORT_SQL,
     "stream_index_build_sets": index.INDEX_BUILD_DATASET_SETS_SQL,
     "stream_postings_lca_summary": summary.LCA_SUMMARY_PER_SOURCE_SQL,
