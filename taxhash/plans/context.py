@@ -26,9 +26,9 @@ class ExportInputs:
     directory or an unusable taxonomy file fails before any work.
 
     The parsed taxonomy and the dataset dimension (manifest records with their
-    lineages) are small, and several steps read them: they are written once to
-    the work folder. The list of indexes and their stamps has one row per index
-    that the user gave and is held by the driver.
+    lineages) are small and are computed again by each step that reads them,
+    beside the scan of the postings. The stamps, one row per index that the user
+    gave, are held by the driver.
     """
 
     tables: IndexTables
@@ -44,7 +44,7 @@ class ExportInputs:
     @cached_property
     def parsed_taxonomy(self) -> DataFrame:
         """Every taxonomy data line parsed."""
-        return stored(parse_taxonomy_lines(self.tables.taxonomy_lines), "taxonomy")
+        return parse_taxonomy_lines(self.tables.taxonomy_lines)
 
     @property
     def spark(self) -> SparkSession:
@@ -86,7 +86,7 @@ class ExportInputs:
 
     @cached_property
     def _dimension(self) -> DataFrame:
-        return stored(dataset_dimension(self.manifest, self.taxonomy, prefix_ids=True), "datasets")
+        return dataset_dimension(self.manifest, self.taxonomy, prefix_ids=True)
 
     @cached_property
     def datasets_fit(self) -> bool:
