@@ -37,6 +37,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return held.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), held
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that the caller wrote itself and no longer reads."""
+    files, held = hadoop_path(spark, path)
+    files.delete(held, True)
+
+
 def run_record(spark: SparkSession, path: str) -> dict | None:
     """What the run that wrote ``path`` told about itself; None for other folders."""
     files, record = hadoop_path(spark, f"{path.rstrip('/')}/{RUN_RECORD}")

@@ -37,6 +37,25 @@ def test_components_match_union_find(spark):
     assert got == {n: min(m for m in nodes if expected[m] == expected[n]) for n in nodes}
 
 
+def test_hubs_long_paths_and_several_groups(spark):
+    rng = random.Random(5)
+    names = rng.sample(range(10_000), 900)
+    edges = [("star", names[0], n) for n in names[1:400]]                                # one node with most edges
+    edges += [("path", a, b) for a, b in zip(names[400:], names[401:], strict=False)]    # in no order
+    edges += [("path", 20_000 + i, 20_001 + i) for i in range(200)] + [("star", 7, 7)]
+    nodes = {(g, n) for g, a, b in edges for n in (a, b)} | {("alone", 3)}
+    got = {(r.source, r.node): r.component for r in connected_components(
+        spark.createDataFrame(sorted(nodes), "source string, node int"),
+        spark.createDataFrame(edges, "source string, a int, b int")).collect()}
+    for group in ("star", "path", "alone"):
+        mine = [n for g, n in nodes if g == group]
+        found = union_find(mine, [(a, b) for g, a, b in edges if g == group])
+        least = {}
+        for n in sorted(mine):
+            least.setdefault(found[n], n)
+        assert {n: got[group, n] for n in mine} == {n: least[found[n]] for n in mine}
+
+
 def test_share_components_use_pair_overlap(spark, data_root):
     folder = f"{data_root}/sf0.001"
     pairs = datasets.dataset_pair_overlap(spark, folder).where(F.col("shared") >= 50).collect()
