@@ -13,8 +13,8 @@ from __future__ import annotations
 import argparse
 import logging
 
-from taxhash.plans import (approx, arrivals, cover, datasets, distribution, export, growth, incremental, index, merge,
-                           run, search, streams, summary, taxonomy)
+from taxhash.plans import (approx, arrivals, cover, curation, datasets, distribution, export, growth, incremental, index,
+                           merge, run, search, streams, summary, taxonomy)
 from taxhash.session import build_session
 
 JOBS = {
@@ -88,6 +88,8 @@ JOBS = {
     "top_hash_lookup": run.top_hash_lookup,
     "dataset_cover_search": cover.dataset_cover_search,
     "sample_lineage_profile": cover.sample_lineage_profile,
+    "representative_datasets": curation.representative_datasets,
+    "dataset_contamination_report": curation.dataset_contamination_report,
     "index_split_plan": growth.index_split_plan,
     "index_saturation_curve": growth.index_saturation_curve,
     "stream_index_build_sets": streams.stream_index_build_sets,
