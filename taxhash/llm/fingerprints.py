@@ -86,12 +86,16 @@ def with_next_document(texts: DataFrame, heads_path: str) -> DataFrame:
 
     Returns (part, guest, doc, sig, text), sorted within partitions; the last
     group is followed by the first document of all. The first id of each group
-    is written to ``heads_path``.
+    is written to ``heads_path``, in ranges that find their neighbours each on its own.
     """
     part = F.floor(F.col("doc") / IDS_PER_GROUP)
-    heads = texts.groupBy(part.alias("part")).agg(F.min("doc").alias("doc"))
-    heads.selectExpr("doc", "coalesce(lag(part) over (order by part), max(part) over ()) as host").write.parquet(heads_path)
+    (texts.groupBy(part.alias("part")).agg(F.min("doc").alias("doc")).repartitionByRange("part")
+     .withColumn("range", F.spark_partition_id()).write.parquet(heads_path))
     heads = texts.sparkSession.read.parquet(heads_path)
+    ends = (heads.groupBy("range").agg(F.max("part").alias("last"))    # one row per range
+            .selectExpr("range", "coalesce(lag(last) over (order by range), max(last) over ()) as earlier"))
+    heads = heads.join(F.broadcast(ends), "range").selectExpr(
+        "doc", "coalesce(lag(part) over (partition by range order by part), earlier) as host")
     return (texts.join(heads, "doc", "left")
             .select(F.explode(F.filter(F.array(F.struct(part.alias("part"), F.lit(False).alias("guest")),
                                                F.struct(F.col("host").alias("part"), F.lit(True).alias("guest"))),

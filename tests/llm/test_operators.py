@@ -216,6 +216,19 @@ def test_a_weight_moves_documents_only_into_its_subtree(spark):
     assert all(r.b == 5 for r in moved if r.a // 4 == 1)
 
 
+def test_each_document_meets_the_next_one_over_many_ranges_of_far_ids(spark):
+    """Made-up texts whose ids lie far apart, so that each is a group of its own."""
+    texts = {n * 70_001 - 900_000: f"text number {n} " * (n % 7) for n in range(60)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        made = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+        got = {r.doc_id: r.edited for r in fingerprints.compare_with_edits(made, scratch_path(spark, "heads")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ids = sorted(texts)
+    assert got == {a: fingerprints.half_replaced(texts[a], texts[b]) for a, b in zip(ids, ids[1:] + ids[:1], strict=True)}
+
+
 def test_fingerprints_of_edits_are_nearer_than_those_of_others(spark, documents, nothing, rows):
     got = fingerprints.compare_with_edits(documents, scratch_path(spark, "heads")).collect()
     texts = sorted((r for r in rows if r[0] is not None), key=lambda r: r[0])
