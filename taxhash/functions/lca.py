@@ -118,33 +118,37 @@ def prefix_texts(lineage: Column) -> Column:
         lambda d: F.struct(d.alias("depth"), F.array_join(F.slice(parts, 1, d), ";").alias("prefix")))
 
 
-def lca_partial_exprs(lineage: str = "lineage") -> dict[str, Column]:
+def lca_partial_exprs(version: str = "") -> dict[str, Column]:
     """Aggregates per group whose combination gives the common depth, by name.
 
+    Read are the columns ``lineage`` and ``p1`` to ``p8``. Rows that carry the
+    lineages of several taxonomies tell them apart by a ``version``, which ends the
+    names of these columns and of the aggregates.
+
     ``has_lin``: some row has a lineage. For each depth d: ``all_d`` every
     lineage reaches depth d; ``mn_d``/``mx_d`` min and max prefix id. All are
     min/max, so repeated rows and partial aggregation change nothing. Use
     them in ``agg`` (``lca_partial_aggs``) or over a window.
     """
-    has = F.col(lineage).isNotNull()
-    exprs = {"has_lin": F.max(has)}
+    has = F.col(f"lineage{version}").isNotNull()
+    exprs = {f"has_lin{version}": F.max(has)}
     for d in range(1, MAX_PREFIX_DEPTH + 1):
-        p = F.col(f"p{d}")
-        exprs[f"all{d}"] = F.min(F.when(has, p.isNotNull()))
-        exprs[f"mn{d}"] = F.min(p)
-        exprs[f"mx{d}"] = F.max(p)
+        p = F.col(f"p{d}{version}")
+        exprs[f"all{d}{version}"] = F.min(F.when(has, p.isNotNull()))
+        exprs[f"mn{d}{version}"] = F.min(p)
+        exprs[f"mx{d}{version}"] = F.max(p)
     return exprs
 
 
-def lca_partial_aggs(lineage: str = "lineage") -> list[Column]:
+def lca_partial_aggs(version: str = "") -> list[Column]:
     """``lca_partial_exprs`` as named aggregate columns."""
-    return [e.alias(name) for name, e in lca_partial_exprs(lineage).items()]
+    return [e.alias(name) for name, e in lca_partial_exprs(version).items()]
 
 
-def lca_depth_from_aggs() -> Column:
+def lca_depth_from_aggs(version: str = "") -> Column:
     """Common prefix depth (capped at 8) from ``lca_partial_aggs`` columns."""
-    terms = [F.when(F.coalesce(F.col(f"all{d}"), F.lit(False))
-                    & (F.col(f"mn{d}") == F.col(f"mx{d}")), 1).otherwise(0)
+    terms = [F.when(F.coalesce(F.col(f"all{d}{version}"), F.lit(False))
+                    & (F.col(f"mn{d}{version}") == F.col(f"mx{d}{version}")), 1).otherwise(0)
              for d in range(1, MAX_PREFIX_DEPTH + 1)]
     total = terms[0]
     for t in terms[1:]:
@@ -152,7 +156,13 @@ def lca_depth_from_aggs() -> Column:
     return total.cast("int")
 
 
-def bucket_from_aggs() -> Column:
+def lca_id_from_aggs(version: str = "") -> Column:
+    """Prefix id of the common ancestor from ``lca_partial_aggs`` columns; null without one."""
+    ids = F.array(*[F.col(f"mn{d}{version}") for d in range(1, MAX_PREFIX_DEPTH + 1)])
+    return F.get(ids, lca_depth_from_aggs(version) - 1)
+
+
+def bucket_from_aggs(version: str = "") -> Column:
     """Classification bucket from ``lca_partial_aggs`` columns."""
-    return (F.when(~F.coalesce(F.col("has_lin"), F.lit(False)), F.lit(UNCLASSIFIED))
-            .otherwise(F.coalesce(rank_name(lca_depth_from_aggs()), F.lit(NO_LCA))))
+    return (F.when(~F.coalesce(F.col(f"has_lin{version}"), F.lit(False)), F.lit(UNCLASSIFIED))
+            .otherwise(F.coalesce(rank_name(lca_depth_from_aggs(version)), F.lit(NO_LCA))))

@@ -9,12 +9,13 @@ later steps keyed by hash (the merge of hashes shared by indexes) reuse it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxhash.functions.lca import (bucket_from_aggs, lca_depth, lca_partial_aggs,
-                                   prefix_id_columns, prefix_texts, rank_name, split_lineage)
+from taxhash.functions.lca import (bucket_from_aggs, lca_depth, lca_depth_from_aggs, lca_id_from_aggs,
+                                   lca_partial_aggs, prefix_id_columns, prefix_texts, rank_name, split_lineage)
 from taxhash.functions.ranks import MAX_PREFIX_DEPTH
 from taxhash.operators.joins import dataset_columns, join_datasets
 
@@ -22,6 +23,7 @@ EXPORT_COLUMNS = ["hash", "dataset_names", "taxonomy_list", "lca_lineage", "lca_
                   "ksize", "scaled", "source"]
 
 PREFIX_COLUMNS = [f"p{d}" for d in range(1, MAX_PREFIX_DEPTH + 1)]
+LINEAGE_COLUMNS = ["lineage", *PREFIX_COLUMNS]
 
 
 class PrefixIdCollision(RuntimeError):
@@ -140,27 +142,48 @@ def export_table(postings: DataFrame, datasets: DataFrame, stamps: DataFrame,
 
 def hash_buckets(postings: DataFrame, datasets: DataFrame,
                  keys: tuple[str, ...] = ("source", "dir_id", "hash"),
-                 more: dict[str, F.Column] | None = None) -> DataFrame:
+                 more: dict[str, F.Column] | None = None, versions: tuple[str, ...] = ("",)) -> DataFrame:
     """Classification bucket per group of postings, without building lists.
 
     ``datasets`` must carry prefix ids (``dataset_dimension(prefix_ids=True)``)
     and is joined as given: broadcast it, or add ``with_copies``.
     Postings may hold repeats: every aggregate is a min or max. Columns:
     ``keys`` + bucket + depth + lca_id (the prefix id of the common ancestor,
-    null without one) + the aggregates of ``more``, by name.
+    null without one) + the aggregates of ``more``, by name; these may read
+    ``lineage`` and ``backed``, null for positions without a manifest record.
+    ``versions``: endings of the lineage columns of ``datasets`` where it carries
+    several taxonomies (``with_versions``); bucket, depth and lca_id then come once
+    for each, with that ending.
 
     The prefix ids are joined before the shuffle (broadcast) and the
     aggregates are combined map-side in Spark's code-generated hash
     aggregate, so repeated entries and a hash held by very many datasets
     collapse before the exchange.
     """
-    from taxhash.functions.lca import lca_depth_from_aggs
-    joined = join_datasets(postings, dataset_columns(datasets, "lineage", *PREFIX_COLUMNS))
+    lineages = [f"{c}{v}" for v in versions for c in LINEAGE_COLUMNS]
+    joined = join_datasets(postings, dataset_columns(datasets, *lineages, F.lit(True).alias("backed")))
     more = more or {}
-    ids = F.array(*[F.col(f"mn{d}") for d in range(1, MAX_PREFIX_DEPTH + 1)])
-    return (joined.groupBy(*keys).agg(*lca_partial_aggs(), *[a.alias(name) for name, a in more.items()])
-            .select(*keys, bucket_from_aggs().alias("bucket"), lca_depth_from_aggs().alias("depth"),
-                    F.get(ids, lca_depth_from_aggs() - 1).alias("lca_id"), *more))
+    found = [c for v in versions for c in (bucket_from_aggs(v).alias(f"bucket{v}"), lca_depth_from_aggs(v).alias(f"depth{v}"),
+                                           lca_id_from_aggs(v).alias(f"lca_id{v}"))]
+    return (joined.groupBy(*keys).agg(*[a for v in versions for a in lca_partial_aggs(v)], *[a.alias(name) for name, a in more.items()])
+            .select(*keys, *found, *more))
+
+
+def with_versions(**dimensions: DataFrame) -> DataFrame:
+    """One dataset dimension from several, whose lineage columns end in ``_`` and their names.
+
+    Each is a ``dataset_dimension`` with prefix ids of the same manifest under
+    another taxonomy.
+    """
+    tagged = [d.select("dir_id", "dataset_idx", *[F.col(c).alias(f"{c}_{name}") for c in LINEAGE_COLUMNS])
+              for name, d in dimensions.items()]
+    return reduce(lambda a, b: a.join(b, ["dir_id", "dataset_idx"]), tagged)
+
+
+def prefix_names(datasets: DataFrame) -> DataFrame:
+    """(depth, lca_id, lca_lineage): the text of every prefix of the datasets' lineages."""
+    return (datasets.where(F.col("lineage").isNotNull()).select(F.explode(prefix_texts(F.col("lineage"))).alias("p"))
+            .select("p.depth", F.xxhash64("p.prefix").alias("lca_id"), F.col("p.prefix").alias("lca_lineage")).distinct())
 
 
 def posting_buckets(postings: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxhash.operators.export import PREFIX_COLUMNS, check_prefix_ids, dataset_dimension
+from taxhash.operators.export import PREFIX_COLUMNS, check_prefix_ids, dataset_dimension, with_versions
 from taxhash.operators.joins import fits_broadcast, with_copies
 from taxhash.operators.validation import require_valid_indexes
 from taxhash.sinks.writers import stored
@@ -104,6 +104,15 @@ class ExportInputs:
         """The dimension for joins without a broadcast."""
         return stored(with_copies(self._dimension, self.raw_postings), "datasets")
 
+    def datasets_before_and_after(self, earlier: DataFrame) -> DataFrame:
+        """Dataset dimension with prefix ids by the taxonomy map ``earlier`` and by that of the inputs.
+
+        For ``hash_buckets`` with the versions ``_before`` and ``_after``.
+        """
+        check_prefix_ids(self.taxonomy.select("lineage").unionByName(earlier.select("lineage")))
+        both = with_versions(before=dataset_dimension(self.manifest, earlier, prefix_ids=True), after=self._dimension)
+        return F.broadcast(both) if fits_broadcast(both) else stored(with_copies(both, self.raw_postings), "datasets")
+
     @cached_property
     def datasets_with_ids_fit(self) -> bool:
         """Whether the dimension with prefix ids is small enough to broadcast."""

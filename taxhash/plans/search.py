@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxhash.functions.lca import prefix_texts, rank_name
-from taxhash.operators.export import PREFIX_COLUMNS, dataset_dimension, hash_buckets
-from taxhash.plans.context import ExportInputs, export_inputs
-from taxhash.plans.datasets import backed_postings
+from taxhash.operators.export import PREFIX_COLUMNS, dataset_dimension, hash_buckets, prefix_names
+from taxhash.plans.context import export_inputs
+from taxhash.plans.datasets import PAIR_CHUNK, backed_postings
 from taxhash.plans.merge import CTE_MERGED_BUCKETS
 from taxhash.plans.sql_fragments import CTE_EXPORT, CTE_INDEX, CTE_TAXONOMY, RANK_LIST, with_ctes
 from taxhash.sources.index import manifest_records, stamp_pairs
 from taxhash.sources.tables import load_tables
+from taxhash.sources.taxonomy import taxonomy_map
 
 # A match holds at least one in this many hashes of the query.
 CONTAINMENT_PARTS = 10
@@ -22,12 +23,14 @@ def shared_between_indexes(posts: DataFrame) -> DataFrame:
     """(q, m, shared): hashes that dataset q shares with dataset m of another index.
 
     ``posts``: (ksize, hash, dir_id, dataset_idx). Hashes with the same set of
-    datasets are counted together before any pair is made.
+    datasets are counted together before any pair is made, and the pairs of a
+    large set are made in many tasks.
     """
     sets = (posts.groupBy("ksize", "hash").agg(F.array_sort(F.collect_set(F.struct("dir_id", "dataset_idx"))).alias("ids"))
             .where(F.get("ids", 0)["dir_id"] != F.element_at("ids", -1)["dir_id"])
             .groupBy("ksize", "ids").agg(F.count(F.lit(1)).alias("n")))
-    left = sets.select("ids", "n", F.explode("ids").alias("q"))
+    dealt = sets.select("ids", "n", F.explode(F.sequence(F.lit(1), F.size("ids"), F.lit(PAIR_CHUNK))).alias("at")).repartition("ids", "at")
+    left = dealt.select("ids", "n", F.explode(F.slice("ids", F.col("at"), F.lit(PAIR_CHUNK))).alias("q"))
     pairs = left.select("q", "n", F.explode("ids").alias("m")).where(F.col("q.dir_id") != F.col("m.dir_id"))
     return pairs.groupBy("q", "m").agg(F.sum("n").alias("shared"))
 
@@ -77,13 +80,10 @@ def taxonomy_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = export_inputs(spark, data_dir)
     lines = inputs.tables.taxonomy_lines
     newest = lines.agg(F.max("file_name")).first()[0]
-    earlier = ExportInputs(inputs.tables.with_taxonomy_lines(lines.where(F.col("file_name") < newest)), validate=False)
-    keys = ["source", "dir_id", "hash"]
-    before, after = (hash_buckets(i.raw_postings, i.datasets_with_ids).select(
-        *keys, F.col("bucket").alias(f"bucket_{name}"), F.col("lca_id").alias(f"id_{name}"))
-        for i, name in ((earlier, "before"), (inputs, "after")))
-    changed = ~F.col("id_before").eqNullSafe(F.col("id_after"))
-    return (before.join(after, keys).groupBy("source", "bucket_before", "bucket_after")
+    datasets = inputs.datasets_before_and_after(taxonomy_map(lines.where(F.col("file_name") < newest)))
+    changed = ~F.col("lca_id_before").eqNullSafe(F.col("lca_id_after"))
+    return (hash_buckets(inputs.raw_postings, datasets, versions=("_before", "_after"))
+            .groupBy("source", "bucket_before", "bucket_after")
             .agg(F.count(F.lit(1)).alias("hashes"), F.count_if(changed).alias("lineage_changed")))
 
 
@@ -112,8 +112,7 @@ def unmatched_dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.max(F.when(F.col("depth") == 0, F.col("n"))).alias("hashes"), F.max(F.when(most, F.struct("depth", "id", "n"))).alias("best"))
              .select(*dataset, "informative", "hashes", "best.*"))
     dimension = dataset_dimension(inputs.manifest, inputs.taxonomy)
-    names = (dimension.where("lineage is not null").select(F.explode(prefix_texts(F.col("lineage"))).alias("p"))
-             .select("p.depth", F.xxhash64("p.prefix").alias("id"), F.col("p.prefix").alias("suggested")).distinct())
+    names = prefix_names(dimension).select("depth", F.col("lca_id").alias("id"), F.col("lca_lineage").alias("suggested"))
     return (dimension.where("lineage is null").join(found, dataset, "left").join(names, ["depth", "id"], "left")
             .select("source", "dataset_idx", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("hashes", "informative")],
                     F.col("suggested").alias("lineage"), rank_name(F.col("depth")).alias("lca_rank"),
