@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxhash.llm.repeats import NO_ID
-from taxhash.session import scratch_path
+from taxhash.llm.storage import stored
 
 # Given names by script and gender, and family names by script. Names of the
 # lists are recognised when a capitalised family name follows.
@@ -295,21 +295,18 @@ def attempts_without_collisions(documents: DataFrame, key: bytes) -> DataFrame |
             made = [surrogate(k, v, a, key) for k, v, a in zip(*(batch.column(n).to_pylist() for n in ("kind", "value", "attempt")), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, pa.string())], ["kind", "value", "attempt", "surrogate"])
 
-    def stored(rows: DataFrame) -> DataFrame:
-        path = scratch_path(spark, "entities")
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
-    current = stored(distinct_entities(documents).where("kind != 'given'").withColumn("attempt", F.lit(0)))
+    # surrogates are made once, in as many tasks as there are shuffle partitions: the rows are short, but slow to make
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    current = distinct_entities(documents).where("kind != 'given'").withColumn("attempt", F.lit(0))
     while True:
-        named = current.mapInArrow(name, "kind string, value string, attempt int, surrogate string")
-        originals = current.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("occurs"))
+        named = stored(current.repartition(parts, "value").mapInArrow(name, "kind string, value string, attempt int, surrogate string"), "surrogates")
+        originals = named.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("occurs"))
         # who keeps a shared surrogate: an earlier attempt, then the least value
         keeper = named.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("keeper"))
         judged = stored(named.join(keeper, ["kind", "surrogate"]).join(originals, ["kind", "surrogate"], "left").select(
-            "kind", "value", "attempt", (F.col("occurs").isNotNull() | (F.col("keeper.value") != F.col("value"))).alias("again")))
+            "kind", "value", "attempt", (F.col("occurs").isNotNull() | (F.col("keeper.value") != F.col("value"))).alias("again")), "attempts")
         if judged.where("again").isEmpty():
-            return current.where("attempt > 0") if moved else None
+            return named.where("attempt > 0").drop("surrogate") if moved else None
         moved = True
         current = judged.select("kind", "value", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
 
