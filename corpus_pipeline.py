@@ -22,6 +22,7 @@ from taxhash.llm.quality import keep_good_documents
 from taxhash.llm.queries import quality_model, surrogate_key, table, tokenizer_ranks
 from taxhash.llm.surrogates import replace_personal_data
 from taxhash.session import build_session, scratch_path
+from taxhash.sinks.writers import discard
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +65,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result but the last is written and read again."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``; each result but the last is written and read again.
+
+    A stage's input is removed once its result is written; ``documents`` stays.
+    """
+    docs, path = table(spark, sf_dir, "documents"), None
     for _, stage in STAGES[:-1]:
-        path = scratch_path(spark, "stage")
+        before, path = path, scratch_path(spark, "stage")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            discard(spark, before)
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
