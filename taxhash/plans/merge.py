@@ -19,7 +19,7 @@ def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge of a whole export; only ids are dealt out, once, by (hash, ksize)."""
     inputs = export_inputs(spark, data_dir)
     stamps = F.broadcast(inputs.stamps.select("dir_id", "ksize"))  # one row per index
-    return merge_duplicates(export_table(inputs.raw_postings.join(stamps, "dir_id"), inputs.datasets, inputs.stamps, merging=True))
+    return merge_duplicates(export_table(inputs.raw_postings.join(stamps, "dir_id"), inputs.datasets, inputs.stamps, merging=True, parts=inputs.parts))
 
 
 def exported_keys(inputs: ExportInputs) -> DataFrame:
@@ -31,9 +31,11 @@ def exported_keys(inputs: ExportInputs) -> DataFrame:
 def merged_buckets(inputs: ExportInputs) -> DataFrame:
     """(hash, ksize, bucket, sources) of every merged hash, sources being the text that names its indexes."""
     stamps = F.broadcast(inputs.stamps.select("dir_id", "ksize"))  # one row per index
-    sources = F.array_join(F.array_sort(F.collect_set("source")), ";")
-    return hash_buckets(inputs.raw_postings.join(stamps, "dir_id", "left"), inputs.datasets_with_ids,
-                        keys=("hash", "ksize"), more={"sources": sources})
+    found = hash_buckets(inputs.raw_postings.join(stamps, "dir_id", "left"), inputs.datasets_with_ids,
+                         keys=("hash", "ksize"), more={"dirs": F.collect_set("dir_id")}, parts=inputs.parts)
+    names = F.create_map(*[F.lit(x) for r in inputs.sources.collect() for x in (r.dir_id, r.source)])    # one entry per index
+    sources = F.array_join(F.array_sort(F.transform("dirs", lambda d: names[d])), ";")
+    return found.select("hash", "ksize", "bucket", sources.alias("sources"))
 
 
 def merge_duplicated_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def merged_lca_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     if inputs.taxonomy is None:
         keys = posts.select("hash", "ksize").distinct().withColumn("bucket", F.lit(UNCLASSIFIED))
     else:
-        keys = hash_buckets(posts, inputs.datasets_with_ids, keys=("hash", "ksize"))
+        keys = hash_buckets(posts, inputs.datasets_with_ids, keys=("hash", "ksize"), parts=inputs.parts)
     counts = keys.groupBy("ksize", F.col("bucket").alias("lca_rank")).agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy("ksize"))
     return counts.select("ksize", "lca_rank", "count", percent_of(F.col("count"), total).alias("percent"))
