@@ -30,7 +30,7 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_index_build_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverted index built incrementally from the stream of entries."""
-    location, checkpoint = _places(spark, "stream-sets", data_dir)
+    location, checkpoint = _places(spark, "dataset-sets", data_dir)
     stream_index_sets(_stream(spark, data_dir), index_sources(load_tables(spark, data_dir)),
                       location, checkpoint)
     return index_sets_table(spark, location)
@@ -39,7 +39,7 @@ def stream_index_build_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_postings_lca_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-index LCA summary maintained while entries arrive."""
     inputs = export_inputs(spark, data_dir)
-    location, checkpoint = _places(spark, "stream-lca", data_dir)
+    location, checkpoint = _places(spark, "hash-ancestors", data_dir)
     stream_hash_buckets(_stream(spark, data_dir), inputs, location, checkpoint)
     return summary_from_buckets(spark, inputs, location)
 

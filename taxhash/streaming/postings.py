@@ -2,30 +2,30 @@
 
 Entries are read with ``readStream`` from Parquet files of the postings
 schema; index directories, manifests and taxonomy are static inputs joined to
-the stream. Stateful aggregation keeps per-key state in the checkpointed
-state store; every micro-batch of changed keys is appended to a keyed log
-published through the commit log (``taxhash.sinks.commit``), whose newest
-row per key is the table. Replaying a batch after a restart commits the same
-keys with the same values, so the result is exactly once.
+the stream. Every micro-batch appends what its entries say of their keys to a
+log published through the commit log (``taxhash.sinks.commit``); merged by key,
+the log is the table. The checkpoint knows which entries each batch had, and
+a batch that is replayed after a restart replaces its first copy, so the result
+is exactly once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxhash.functions.hashes import decode_keys, key_is_valid
-from taxhash.functions.lca import lca_partial_aggs
+from taxhash.functions.lca import bucket_from_aggs, lca_depth_from_aggs, lca_partial_aggs
 from taxhash.functions.ranks import UNCLASSIFIED
-from taxhash.operators.export import PREFIX_COLUMNS
-from taxhash.operators.joins import dataset_columns, join_datasets
+from taxhash.operators.export import PREFIX_COLUMNS, hash_buckets
 from taxhash.operators.summary import summary_per_source
 from taxhash.plans.context import ExportInputs
-from taxhash.sinks.commit import commit_batch, commit_table, compact_log, read_keyed_log
+from taxhash.plans.index import dataset_sets
+from taxhash.sinks.commit import commit_batch, commit_table, merge_log, read_log
 
-# Keys of the tables the streams maintain.
-SET_KEYS = ["source", "hash"]
-BUCKET_KEYS = ["dir_id", "hash"]
+HASH_KEYS = ["source", "dir_id", "hash"]
 
 
 def postings_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -46,21 +46,21 @@ def decode_stream(stream: DataFrame, sources: DataFrame) -> DataFrame:
     return decode_keys(kept).select("source", "dir_id", "hash", "dataset_idx", "added_at")
 
 
-# Micro-batches between compactions of a keyed log.
+# Micro-batches between merges of a log.
 COMPACT_EVERY = 20
 
 
-def _log_sink(location: str, keys: list[str], compact_every: int = COMPACT_EVERY):
-    """Append each batch's changed rows to a keyed log; compact it now and then.
+def _log_sink(location: str, rows_of: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+              compact_every: int = COMPACT_EVERY):
+    """Append what each batch says of its keys to a log; merge the log now and then.
 
-    In update mode a batch holds the full current value of every key it
-    changed, so the newest row per key is the table and each batch costs its
-    own size, not the table's.
+    A batch costs its own size, not the table's, and keeps no state: the merge of
+    all rows of a key is its current value.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, location, batch_id)
+        commit_batch(rows_of(batch), location, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_log(batch.sparkSession, location, keys, batch_id)
+            merge_log(batch.sparkSession, location, merge, batch_id)
     return write
 
 
@@ -79,46 +79,65 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return q
 
 
+def _merged_sets(sets: DataFrame) -> DataFrame:
+    return dataset_sets(sets.select("source", "hash", F.explode("dataset_ids").alias("dataset_idx")))
+
+
 def stream_index_sets(stream: DataFrame, sources: DataFrame, location: str, checkpoint: str,
                       available_now: bool = True):
-    """Maintain (source, hash, dataset_ids, n_datasets) as entries arrive."""
-    sets = (decode_stream(stream, sources).groupBy("source", "hash")
-            .agg(F.collect_set("dataset_idx").alias("ids"))
-            .select("source", "hash", F.array_sort("ids").alias("dataset_ids"),
-                    F.size("ids").cast("int").alias("n_datasets")))
-    writer = sets.writeStream.outputMode("update").foreachBatch(_log_sink(location, SET_KEYS))
+    """Maintain (source, hash, dataset_ids, n_datasets) as entries arrive.
+
+    Each batch adds the dataset sets of its own entries; sets of one key are merged.
+    """
+    writer = decode_stream(stream, sources).writeStream.foreachBatch(_log_sink(location, dataset_sets, _merged_sets))
     return _run(writer, checkpoint, available_now)
 
 
+def hash_ancestors(postings: DataFrame, inputs: ExportInputs) -> DataFrame:
+    """The common ancestor of every (index, hash), as the prefix ids of a lineage.
+
+    Ancestors combine like lineages: that of all entries is that of the ancestors
+    of any parts of them. ``lineage`` is null when no dataset has one.
+    """
+    if inputs.taxonomy is None:
+        nothing = [F.lit(None).cast("bigint").alias(p) for p in PREFIX_COLUMNS]
+        return postings.select(*HASH_KEYS).distinct().select(*HASH_KEYS, F.lit(None).cast("string").alias("lineage"), *nothing)
+    found = hash_buckets(postings, inputs.datasets_with_ids, more={p: F.min(p) for p in PREFIX_COLUMNS}, parts=inputs.parts)
+    shared = [F.when(F.col("depth") >= d, F.col(p)).alias(p) for d, p in enumerate(PREFIX_COLUMNS, 1)]
+    return found.select(*HASH_KEYS, F.when(F.col("bucket") != UNCLASSIFIED, "").alias("lineage"), *shared)
+
+
+def _merged_ancestors(ancestors: DataFrame, parts: int) -> DataFrame:
+    """The aggregates of the common ancestor per (index, hash), made after the shuffle as in ``hash_buckets``."""
+    return ancestors.repartition(parts, *HASH_KEYS).groupBy(*HASH_KEYS).agg(*lca_partial_aggs())
+
+
 def stream_hash_buckets(stream: DataFrame, inputs: ExportInputs, location: str, checkpoint: str,
                         available_now: bool = True):
-    """Maintain the LCA bucket of every (index, hash) as entries arrive.
+    """Maintain the common ancestor of every (index, hash), and so its LCA bucket, as entries arrive.
 
-    The per-hash state is the list-free LCA aggregate (mins and maxes), so a
+    Each batch adds the ancestors of its own entries (``hash_ancestors``), so a
     repeated or re-written entry changes nothing and late entries are merged
     like any other: no watermark, no row dropped.
     """
-    from taxhash.functions.lca import bucket_from_aggs
-    posts = decode_stream(stream, inputs.sources)
-    if inputs.taxonomy is None:
-        buckets = (posts.groupBy("source", "dir_id", "hash").agg(F.count(F.lit(1)).alias("n"))
-                   .select("source", "dir_id", "hash", F.lit(UNCLASSIFIED).alias("bucket")))
-    else:
-        buckets = (join_datasets(posts, dataset_columns(inputs.datasets_with_ids, "lineage", *PREFIX_COLUMNS))
-                   .groupBy("source", "dir_id", "hash").agg(*lca_partial_aggs())
-                   .select("source", "dir_id", "hash", bucket_from_aggs().alias("bucket")))
-    writer = buckets.writeStream.outputMode("update").foreachBatch(_log_sink(location, BUCKET_KEYS))
+    def merge(ancestors: DataFrame) -> DataFrame:
+        shared = [F.when(lca_depth_from_aggs() >= d, F.col(f"mn{d}")).alias(p) for d, p in enumerate(PREFIX_COLUMNS, 1)]
+        return _merged_ancestors(ancestors, inputs.parts).select(*HASH_KEYS, F.when(F.col("has_lin"), "").alias("lineage"), *shared)
+
+    writer = decode_stream(stream, inputs.sources).writeStream.foreachBatch(
+        _log_sink(location, lambda batch: hash_ancestors(batch, inputs), merge))
     return _run(writer, checkpoint, available_now)
 
 
 def summary_from_buckets(spark: SparkSession, inputs: ExportInputs, location: str) -> DataFrame:
-    """Per-index LCA summary of the bucket table maintained by ``stream_hash_buckets``."""
-    return summary_per_source(read_keyed_log(spark, location, BUCKET_KEYS), inputs.stamps)
+    """Per-index LCA summary of the table maintained by ``stream_hash_buckets``."""
+    buckets = _merged_ancestors(read_log(spark, location), inputs.parts).select("source", bucket_from_aggs().alias("bucket"))
+    return summary_per_source(buckets, inputs.stamps)
 
 
 def index_sets_table(spark: SparkSession, location: str) -> DataFrame:
     """The inverted index maintained by ``stream_index_sets``."""
-    return read_keyed_log(spark, location, SET_KEYS)
+    return _merged_sets(read_log(spark, location))
 
 
 def stream_hourly_entries(stream: DataFrame, sources: DataFrame, location: str, checkpoint: str,
