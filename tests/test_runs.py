@@ -64,6 +64,17 @@ def test_merge_of_files_equals_the_merge_of_the_export(spark, data_root, monkeyp
         assert got.count() == expected.count() and got.exceptAll(expected).isEmpty()
 
 
+def test_rows_dealt_out_as_ids_get_their_texts_back(spark):
+    rows = spark.createDataFrame([
+        (1, ["b", "a"], ["d;x", "d;y"], "d", "domain", 31, 1000, "i"), (1, ["c"], None, None, None, 31, 1000, "j"), (2, None, [], "", None, 31, None, "i"),
+        (2, ["a", None], [""], "", None, 31, 5, "j"), (None, ["q"], [], None, None, None, 5, "i"), (None, ["q"], [], None, None, None, 5, "i")],
+        "hash long, dataset_names array<string>, taxonomy_list array<string>, lca_lineage string, lca_rank string, ksize int, scaled long, source string")
+    dealt = merge.dealt_by_key(rows, 3)
+    assert dealt.rdd.getNumPartitions() == 3 and sorted(map(repr, dealt.collect())) == sorted(map(repr, rows.collect()))
+    plan = merge.merge_duplicates(dealt)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1    # the merge itself shuffles nothing
+
+
 def test_unsigned_numbers_become_our_own(spark):
     rows = spark.sql("select cast(18446744073709551615 as decimal(20,0)) hash, 31L ksize, 5 scaled union all select 7, 21, 6 union all select 9223372036854775808, 21, 6")
     assert sorted(map(tuple, own_types(rows).collect())) == [(-(1 << 63), 21, 6), (-1, 31, 5), (7, 21, 6)]
