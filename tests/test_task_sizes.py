@@ -3,14 +3,18 @@
 import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from builders import small_index
 from taxhash.operators.summary import console_report
 from taxhash.plans import datasets, export, merge, search
 from taxhash.plans.context import export_inputs
 from taxhash.plans.incremental import incremental_export
-from taxhash.sinks.buckets import read_buckets
+from taxhash.sinks.buckets import create_buckets, read_buckets
+from taxhash.sinks.commit import commit_table
+from taxhash.sinks.writers import write_export
 from taxhash.sources.index import index_sources
 from taxhash.sources.tables import load_tables
 from taxhash.streaming.postings import postings_stream, stream_hash_buckets, stream_index_sets
@@ -47,3 +51,17 @@ def test_a_report_reads_the_counts_once(spark, tmp_path):
     assert report._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
     assert [tuple(r) for r in report.orderBy("source", "position").collect()] == [
         ("a", 1, "genus", 3, "75.0"), ("a", 2, "unclassified", 1, "25.0"), ("a", 3, "total", 4, "100.0"), ("b", 1, "total", 0, None)]
+
+
+@pytest.mark.parametrize("write", [lambda rows, path: write_export(rows, path), lambda rows, path: commit_table(rows, path),
+                                   lambda rows, path: create_buckets(rows, path, ["hash"], 1)])
+def test_a_table_of_many_datasets_stores_each_name_once(spark, tmp_path, write):
+    name = F.sha2(F.pmod(F.hash("id"), F.lit(18_000)).cast("string"), 256)    # made up: 18,000 names of 64 characters
+    rows = spark.range(0, 100_000, 1, 1).select(
+        F.col("id").alias("hash"), F.array(name).alias("dataset_names"), F.array(F.lit("d__B")).alias("taxonomy_list"), F.lit("d__B").alias("lca_lineage"),
+        F.lit("domain").alias("lca_rank"), F.lit(31).alias("ksize"), F.lit(1000).cast("long").alias("scaled"), F.lit("a").alias("source"))
+    write(rows, f"{tmp_path}/table")
+    groups = [m.row_group(g) for f in glob.glob(f"{tmp_path}/table/**/*.parquet", recursive=True) for m in [pq.read_metadata(f)] for g in range(m.num_row_groups)]
+    names = [g.column(c) for g in groups for c in range(g.num_columns) if g.column(c).path_in_schema.startswith("dataset_names")]
+    assert sum(c.num_values for c in names) == 100_000
+    assert sum(c.total_uncompressed_size for c in names) < 2 * 18_000 * 64
