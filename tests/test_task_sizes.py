@@ -65,3 +65,13 @@ def test_a_table_of_many_datasets_stores_each_name_once(spark, tmp_path, write):
     names = [g.column(c) for g in groups for c in range(g.num_columns) if g.column(c).path_in_schema.startswith("dataset_names")]
     assert sum(c.num_values for c in names) == 100_000
     assert sum(c.total_uncompressed_size for c in names) < 2 * 18_000 * 64
+
+
+@pytest.mark.parametrize("query", [
+    export.export_index_table, export.export_without_taxonomy, export.hash_lca, export.hash_lca_rank_code, export.hash_classification_bucket,
+    lambda spark, folder: datasets.datasets_per_hash(load_tables(spark, folder))])
+def test_repeated_postings_are_dropped_as_numbers(spark, tmp_path, query):
+    plan = query(spark, small_index(spark, str(tmp_path / "idx")))._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    dropped = [k for k in keys if "hash#" in k and "dataset_idx#" in k]
+    assert dropped and not any("source#" in k for k in dropped)
