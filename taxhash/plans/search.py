@@ -67,7 +67,8 @@ def clade_marker_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy("source", "p").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
               .select("source", "members", F.col("p.depth").alias("depth"), F.col("p.prefix").alias("lca_lineage"),
                       F.xxhash64("p.prefix").alias("lca_id")))
-    hashes = hash_buckets(inputs.raw_postings, inputs.datasets_with_ids, more={"holders": F.count("lineage")}, parts=inputs.parts)
+    hashes = hash_buckets(inputs.raw_postings, inputs.datasets_with_ids, more={"holders": F.count("lineage")}, parts=inputs.parts,
+                          sources=inputs.sources)
     return (hashes.join(clades, ["source", "depth", "lca_id"])
             .withColumn("lca_rank", rank_name(F.col("depth")))
             .where(F.col("lca_rank").isNotNull() & (F.col("holders") * 2 > F.col("members")))
@@ -82,7 +83,7 @@ def taxonomy_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = lines.agg(F.max("file_name")).first()[0]
     datasets = inputs.datasets_before_and_after(taxonomy_map(lines.where(F.col("file_name") < newest)))
     changed = ~F.col("lca_id_before").eqNullSafe(F.col("lca_id_after"))
-    return (hash_buckets(inputs.raw_postings, datasets, versions=("_before", "_after"), parts=inputs.parts)
+    return (hash_buckets(inputs.raw_postings, datasets, versions=("_before", "_after"), parts=inputs.parts, sources=inputs.sources)
             .groupBy("source", "bucket_before", "bucket_after")
             .agg(F.count(F.lit(1)).alias("hashes"), F.count_if(changed).alias("lineage_changed")))
 
@@ -96,12 +97,12 @@ def unmatched_dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = export_inputs(spark, data_dir)
     stamps = F.broadcast(inputs.stamps.select("dir_id", "ksize"))  # one row per index
-    posts = inputs.postings.join(stamps, "dir_id")
+    posts = inputs.raw_postings.join(stamps, "dir_id").select("dir_id", "ksize", "hash", "dataset_idx")
     ancestors = (hash_buckets(posts, inputs.datasets_with_ids, keys=("hash", "ksize"),
                               more={"ids": F.array(*[F.min(p) for p in PREFIX_COLUMNS])}, parts=inputs.parts)
                  .where("depth > 0").select("hash", "ksize", F.slice("ids", F.lit(1), F.col("depth")).alias("ids")))
     dataset = ["dir_id", "dataset_idx"]
-    own = posts.join(inputs.datasets.where("lineage is null").select(*dataset), dataset)
+    own = posts.join(inputs.datasets.where("lineage is null").select(*dataset), dataset).distinct()
     # depth 0 counts the hashes themselves
     prefixes = F.concat(F.array(F.lit(0).cast("bigint")), F.coalesce("ids", F.array().cast("array<bigint>")))
     votes = (own.join(ancestors, ["hash", "ksize"], "left").select(*dataset, F.posexplode(prefixes).alias("depth", "id"))

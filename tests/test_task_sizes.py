@@ -69,7 +69,7 @@ def test_a_table_of_many_datasets_stores_each_name_once(spark, tmp_path, write):
 
 @pytest.mark.parametrize("query", [
     export.export_index_table, export.export_without_taxonomy, export.hash_lca, export.hash_lca_rank_code, export.hash_classification_bucket,
-    lambda spark, folder: datasets.datasets_per_hash(load_tables(spark, folder))])
+    search.taxonomy_update_impact, search.unmatched_dataset_lineage, lambda spark, folder: datasets.datasets_per_hash(load_tables(spark, folder))])
 def test_repeated_postings_are_dropped_as_numbers(spark, tmp_path, query):
     plan = query(spark, small_index(spark, str(tmp_path / "idx")))._jdf.queryExecution().optimizedPlan().toString()
     keys = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
